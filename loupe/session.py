@@ -2,8 +2,10 @@
 
 Jobs that write tables or cut lineage use one shared folder. It is taken from
 ``spark.loupe.outputDir`` when set, else from the session's checkpoint folder
-(``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``). On a cluster
-that folder must be shared storage; the library never picks a local default.
+(``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``), else from the
+session's warehouse folder (``spark.sql.warehouse.dir``), where Spark keeps
+managed tables. On a cluster each of these names shared storage; the library
+never invents a local folder of its own.
 """
 
 from __future__ import annotations
@@ -26,12 +28,8 @@ def output_root(spark: SparkSession) -> str:
     value = spark.conf.get(OUTPUT_DIR_KEY, None)
     if value:
         return value.rstrip("/")
-    ck = checkpoint_dir(spark)
-    if not ck:
-        raise RuntimeError(
-            f"no shared output folder: set {OUTPUT_DIR_KEY} or spark.checkpoint.dir"
-        )
-    return ck.rstrip("/") + "/loupe"
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return base.rstrip("/") + "/loupe"
 
 
 class TableStore:
