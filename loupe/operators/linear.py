@@ -287,3 +287,31 @@ def predict_polynomial(
             yield pa.RecordBatch.from_pydict(cols)
 
     return df.select(*keep, x_col).mapInArrow(score, schema)
+
+
+TREE_FANOUT = 64
+
+
+def sum_blobs(blobs: DataFrame, column: str = "blob", fanout: int = TREE_FANOUT) -> np.ndarray | None:
+    """Sum of float64 arrays stored as bytes, one per row, merged on executors.
+
+    Rows are spread over at most ``fanout`` groups that each add their
+    arrays, so the driver receives ``fanout`` partial sums however many
+    partitions produced them.
+    """
+    schema = T.StructType([T.StructField(column, T.BinaryType())])
+
+    def add(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = None
+        for raw in pdf[column]:
+            arr = np.frombuffer(raw, dtype=np.float64)
+            total = arr.copy() if total is None else total + arr
+        return pd.DataFrame({column: [total.tobytes()]})
+
+    grouped = blobs.withColumn("_g", F.pmod(F.monotonically_increasing_id(), F.lit(fanout)))
+    merged = grouped.groupBy("_g").applyInPandas(lambda pdf: add(pdf.drop(columns=["_g"])), schema)
+    total = None
+    for r in merged.collect():
+        arr = np.frombuffer(r[column], dtype=np.float64)
+        total = arr.copy() if total is None else total + arr
+    return total
