@@ -65,6 +65,13 @@ class TableStore:
         return p.getFileSystem(conf).exists(p)
 
 
+def source_key(data_dir: str) -> str:
+    """Short stable key of an input folder, to keep per-input state apart."""
+    import hashlib
+
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def store(spark: SparkSession, sub: str | None = None) -> TableStore:
     """A table store under the output root, optionally in a sub-folder."""
     root = output_root(spark)
