@@ -297,7 +297,8 @@ def sum_blobs(blobs: DataFrame, column: str = "blob", fanout: int = TREE_FANOUT)
 
     Rows are spread over at most ``fanout`` groups that each add their
     arrays, so the driver receives ``fanout`` partial sums however many
-    partitions produced them.
+    partitions produced them. Inputs of at most ``fanout`` partitions (one
+    array each) go to the driver directly.
     """
     schema = T.StructType([T.StructField(column, T.BinaryType())])
 
@@ -308,8 +309,11 @@ def sum_blobs(blobs: DataFrame, column: str = "blob", fanout: int = TREE_FANOUT)
             total = arr.copy() if total is None else total + arr
         return pd.DataFrame({column: [total.tobytes()]})
 
-    grouped = blobs.withColumn("_g", F.pmod(F.monotonically_increasing_id(), F.lit(fanout)))
-    merged = grouped.groupBy("_g").applyInPandas(lambda pdf: add(pdf.drop(columns=["_g"])), schema)
+    if blobs.rdd.getNumPartitions() <= fanout:
+        merged = blobs
+    else:
+        grouped = blobs.withColumn("_g", F.pmod(F.monotonically_increasing_id(), F.lit(fanout)))
+        merged = grouped.groupBy("_g").applyInPandas(lambda pdf: add(pdf.drop(columns=["_g"])), schema)
     total = None
     for r in merged.collect():
         arr = np.frombuffer(r[column], dtype=np.float64)

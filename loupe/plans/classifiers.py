@@ -52,7 +52,14 @@ class PcaModel:
 
 
 def split_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.stratified_split(IP.images(spark, data_dir), "image_id", "label")
+    """Valid images with their stratified split, written once and read back.
+
+    The fits below make several passes; reading the written table keeps each
+    pass from repeating the deduplication and the split.
+    """
+    return store(spark, "images").write(
+        S.stratified_split(IP.images(spark, data_dir), "image_id", "label"), "image_splits"
+    )
 
 
 def byte_vectors(df: DataFrame) -> DataFrame:
