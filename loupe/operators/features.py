@@ -15,7 +15,7 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loupe.operators.quantiles import exact_median
+from loupe.operators.quantiles import exact_medians
 
 MAX_CATEGORIES = 1000
 
@@ -56,7 +56,7 @@ class MedianFillModel:
 
 def fit_median_fill(df: DataFrame, columns: list[str]) -> MedianFillModel:
     """Exact median of each column over the given rows, NULLs ignored."""
-    return MedianFillModel({c: exact_median(df, c) for c in columns})
+    return MedianFillModel(exact_medians(df, columns))
 
 
 @dataclass(frozen=True)

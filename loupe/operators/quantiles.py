@@ -90,3 +90,17 @@ def exact_quantiles(
 def exact_median(df: DataFrame, col: str, collect_limit: int = COLLECT_LIMIT) -> float | None:
     """Exact median: the mean of the two middle values when the count is even."""
     return exact_quantiles(df, col, [0.5], collect_limit=collect_limit)[0]
+
+
+def exact_medians(df: DataFrame, columns: list[str], collect_limit: int = COLLECT_LIMIT) -> dict:
+    """Exact medians of several columns: one count pass, one percentile pass."""
+    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first().asDict()
+    small = [c for c in columns if 0 < counts[c] <= collect_limit]
+    out = {c: None for c in columns if counts[c] == 0}
+    if small:
+        row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in small]).first()
+        out.update({c: row[c] for c in small})
+    for c in columns:
+        if c not in out:
+            out[c] = exact_quantiles(df, c, [0.5], n=counts[c], collect_limit=collect_limit)[0]
+    return out

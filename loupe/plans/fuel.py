@@ -166,15 +166,19 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_car_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the modelling table partitioned by split and returns it."""
-    prepared = prepared_rows(clean_cars(spark, data_dir))
-    written = store(spark, "fuel").write(prepared, "car_features", partition_by=["split"])
-    return written.select(
-        "record_id", "split", "mpg", *NUMERIC_FEATURES, "origin_2", "origin_3"
-    )
+    return _prepared(spark, data_dir)
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepared_rows(clean_cars(spark, data_dir))
+    """The modelling table, written partitioned by split and read back.
+
+    Later fits make several passes over it; reading the written table keeps
+    each pass from repeating the ingest, the deduplication and the fills.
+    """
+    prepared = prepared_rows(clean_cars(spark, data_dir))
+    return store(spark, "fuel").write(prepared, "car_features", partition_by=["split"]).select(
+        "record_id", "split", "mpg", *NUMERIC_FEATURES, "origin_2", "origin_3"
+    )
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
