@@ -41,16 +41,20 @@ def unparsable(c: Column) -> Column:
     return c.isNotNull() & (t != "") & (t != "?") & parse_decimal(c).isNull()
 
 
-def clean_car_specs(raw: DataFrame) -> DataFrame:
+def clean_car_specs(raw: DataFrame, where: Column | None = None) -> DataFrame:
     """Clean vehicle table: one row per record_id, numbers parsed, markers NULL.
 
     Repeated deliveries of a record are identical copies, so any one of them
     is kept; the aggregation behind ``dropDuplicates`` combines map-side, so a
-    record delivered very many times costs no skewed shuffle.
+    record delivered very many times costs no skewed shuffle. Because copies
+    are identical, a row filter ``where`` may run before the deduplication,
+    where Catalyst can push it into the Parquet scan.
     """
     out = sentinel_to_null(raw, ["car_name", "source_file"])
     out = out.withColumns({"horsepower": parse_decimal(F.col("horsepower"))})
     out = out.withColumns({c: nan_to_null(F.col(c)) for c in MEASURE_COLUMNS})
+    if where is not None:
+        out = out.filter(where)
     return out.select(*CLEAN_COLUMNS).dropDuplicates(["record_id"])
 
 

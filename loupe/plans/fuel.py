@@ -137,7 +137,9 @@ def missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_rows(spark: SparkSession, data_dir: str, origin: int = 1) -> DataFrame:
-    return C.filter_rows(clean_cars(spark, data_dir), origin)
+    """Rows of one origin with horsepower present; the filter reaches the scan."""
+    where = (F.col("origin") == origin) & F.col("horsepower").isNotNull()
+    return C.filter_rows(C.clean_car_specs(raw_cars(spark, data_dir), where), origin)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

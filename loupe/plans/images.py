@@ -27,30 +27,34 @@ def raw_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "image_rows")
 
 
-def checked(raw: DataFrame) -> DataFrame:
-    """Distinct image rows with the reason they are unusable (NULL if usable)."""
-    return raw.dropDuplicates(["image_id"]).withColumn(
-        "reason", I.failure_reason(F.col("pixels"), F.col("label"))
-    )
+def checked(raw: DataFrame, with_pixels: bool = True) -> DataFrame:
+    """Distinct image rows with the reason they are unusable (NULL if usable).
 
+    The checks run before the deduplication (repeated deliveries are
+    identical), so without ``with_pixels`` the 3 KB pixel column is dropped
+    before the shuffle instead of being carried through it.
+    """
+    rows = raw.withColumn("reason", I.failure_reason(F.col("pixels"), F.col("label")))
+    if not with_pixels:
+        rows = rows.withColumn("n_bytes", F.octet_length("pixels")).drop("pixels")
+    return rows.dropDuplicates(["image_id"])
 
-def valid_images(raw: DataFrame) -> DataFrame:
-    rows = checked(raw).filter(F.col("reason").isNull())
-    return rows.select(
-        "image_id", "label",
-        F.when(F.col("batch_name") == I.TEST_BATCH, "test").otherwise("train_pool").alias("role"),
-        "batch_name", "pixels",
-    )
+
+def valid_images(raw: DataFrame, with_pixels: bool = True) -> DataFrame:
+    rows = checked(raw, with_pixels).filter(F.col("reason").isNull())
+    role = F.when(F.col("batch_name") == I.TEST_BATCH, "test").otherwise("train_pool").alias("role")
+    cols = ["image_id", "label", role, "batch_name"] + (["pixels"] if with_pixels else [])
+    return rows.select(*cols)
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
-    return checked(raw).filter(F.col("reason").isNotNull()).select(
-        "image_id", "batch_name", "label", F.octet_length("pixels").alias("n_bytes"), "reason", "received_at"
+    return checked(raw, with_pixels=False).filter(F.col("reason").isNotNull()).select(
+        "image_id", "batch_name", "label", "n_bytes", "reason", "received_at"
     )
 
 
-def images(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_images(raw_images(spark, data_dir))
+def images(spark: SparkSession, data_dir: str, with_pixels: bool = True) -> DataFrame:
+    return valid_images(raw_images(spark, data_dir), with_pixels)
 
 
 def ingest_image_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,20 +88,22 @@ def attach_names(df: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def attach_label_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attach_names(images(spark, data_dir), class_names(spark, data_dir)).select("image_id", "label", "name")
+    imgs = images(spark, data_dir, with_pixels=False)
+    return attach_names(imgs, class_names(spark, data_dir)).select("image_id", "label", "name")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.stratified_split(images(spark, data_dir), "image_id", "label").select("image_id", "label", "split")
+    imgs = images(spark, data_dir, with_pixels=False)
+    return S.stratified_split(imgs, "image_id", "label").select("image_id", "label", "split")
 
 
 def range_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.range_split(images(spark, data_dir), "image_id").select("image_id", "split")
+    return S.range_split(images(spark, data_dir, with_pixels=False), "image_id").select("image_id", "split")
 
 
 def epoch_batches(spark: SparkSession, data_dir: str, seed: int = SEED, epoch: int = EPOCH,
                   batch_size: int = BATCH_SIZE) -> DataFrame:
-    train = S.range_split(images(spark, data_dir), "image_id").filter(F.col("split") == "train")
+    train = S.range_split(images(spark, data_dir, with_pixels=False), "image_id").filter(F.col("split") == "train")
     return S.epoch_batches(train.select("image_id"), "image_id", seed, epoch, batch_size)
 
 

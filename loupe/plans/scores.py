@@ -19,7 +19,7 @@ def stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores joined to valid images (label and role); unmatched rows drop out."""
-    imgs = IP.images(spark, data_dir).select("image_id", "label", "role")
+    imgs = IP.images(spark, data_dir, with_pixels=False).select("image_id", "label", "role")
     return stored_scores(spark, data_dir).join(imgs, "image_id")
 
 
