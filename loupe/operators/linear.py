@@ -192,12 +192,16 @@ def moments(
             d = means[i] - m
             block += ns[i] * np.outer(d[lo:hi], d)
         return pd.DataFrame({
-            "grp": [pdf["grp"].iloc[0]], "part": [0], "blk": [b], "n": [int(n)],
+            "grp": [pdf["grp"].iloc[0]], "part": [int(pdf["part"].iloc[0])], "blk": [b], "n": [int(n)],
             "mean": [m.tobytes()], "rows": [block.tobytes()],
         })
 
-    if n_partials > 1:
-        partials = partials.groupBy("grp", "blk").applyInPandas(merge_block, _PARTIAL_SCHEMA)
+    # Merge in levels of at most TREE_FANOUT partials per task, block by block.
+    level_count = n_partials
+    while level_count > 1:
+        partials = partials.withColumn("part", (F.col("part") / TREE_FANOUT).cast("long")).groupBy(
+            "grp", "blk", "part").applyInPandas(merge_block, _PARTIAL_SCHEMA)
+        level_count = math.ceil(level_count / TREE_FANOUT)
     result: dict[str, Moments] = {}
     collected: dict[str, list] = {}
     for r in partials.collect():
@@ -295,25 +299,23 @@ TREE_FANOUT = 64
 def sum_blobs(blobs: DataFrame, column: str = "blob", fanout: int = TREE_FANOUT) -> np.ndarray | None:
     """Sum of float64 arrays stored as bytes, one per row, merged on executors.
 
-    Rows are spread over at most ``fanout`` groups that each add their
-    arrays, so the driver receives ``fanout`` partial sums however many
-    partitions produced them. Inputs of at most ``fanout`` partitions (one
-    array each) go to the driver directly.
+    Arrays are added in a tree: each level groups at most ``fanout`` inputs
+    per task, until at most ``fanout`` partial sums remain for the driver.
     """
-    schema = T.StructType([T.StructField(column, T.BinaryType())])
+    schema = T.StructType([T.StructField(column, T.BinaryType()), T.StructField("_g", T.LongType())])
 
     def add(pdf: pd.DataFrame) -> pd.DataFrame:
         total = None
         for raw in pdf[column]:
             arr = np.frombuffer(raw, dtype=np.float64)
             total = arr.copy() if total is None else total + arr
-        return pd.DataFrame({column: [total.tobytes()]})
+        return pd.DataFrame({column: [total.tobytes()], "_g": [int(pdf["_g"].iloc[0])]})
 
-    if blobs.rdd.getNumPartitions() <= fanout:
-        merged = blobs
-    else:
-        grouped = blobs.withColumn("_g", F.pmod(F.monotonically_increasing_id(), F.lit(fanout)))
-        merged = grouped.groupBy("_g").applyInPandas(lambda pdf: add(pdf.drop(columns=["_g"])), schema)
+    n_parts = blobs.rdd.getNumPartitions()
+    merged = blobs.select(column, F.spark_partition_id().cast("long").alias("_g"))
+    while n_parts > fanout:
+        merged = merged.withColumn("_g", (F.col("_g") / fanout).cast("long")).groupBy("_g").applyInPandas(add, schema)
+        n_parts = math.ceil(n_parts / fanout)
     total = None
     for r in merged.collect():
         arr = np.frombuffer(r[column], dtype=np.float64)

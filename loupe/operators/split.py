@@ -95,11 +95,14 @@ def positions_by_order(
         with_bucket = df.withColumn("_bucket", F.lit(0))
     else:
         probs = [i / n_buckets for i in range(1, n_buckets)]
+        from pyspark.ml.feature import Bucketizer
+
         edges = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * n_buckets))))
-        bucket = F.lit(0)
-        for e in edges:
-            bucket = bucket + (F.col(order_col) > F.lit(e)).cast("int")
-        with_bucket = df.withColumn("_bucket", bucket)
+        splits = [float("-inf")] + [float(e) for e in edges] + [float("inf")]
+        # Bucketizer finds the bucket by binary search over the edges.
+        with_bucket = Bucketizer(splits=splits, inputCol="_ord", outputCol="_b").transform(
+            df.withColumn("_ord", F.col(order_col).cast("double"))
+        ).withColumn("_bucket", F.col("_b").cast("int")).drop("_ord", "_b")
     return _number_in_buckets(with_bucket, group_cols, [order_col], out_col)
 
 
