@@ -25,7 +25,6 @@ from loupe.operators import classify as K
 from loupe.operators import images as I
 from loupe.operators import split as S
 from loupe.operators.linear import moments
-from loupe.operators.metrics import accuracy as metric_accuracy
 from loupe.operators.metrics import confusion_matrix as metric_confusion
 from loupe.operators.neighbors import knn_join
 from loupe.plans import images as IP
@@ -321,7 +320,6 @@ def image_linear_classifier_report(spark: SparkSession, data_dir: str) -> DataFr
     }
     bests = {"logreg": _best(curves["logreg"], "c"), "svm": _best(curves["svm"], "c"), "knn": _best(curves["knn"], "k")}
     names = IP.class_names(spark, data_dir)
-    val = feats.filter(F.col("split") == "validation")
     preds = [
         logistic_scores(feats, float(bests["logreg"][0])).withColumn("model", F.lit("logreg")),
         svm_scores(feats, float(bests["svm"][0]))[0].withColumn("model", F.lit("svm")),
@@ -343,7 +341,6 @@ def image_linear_classifier_report(spark: SparkSession, data_dir: str) -> DataFr
          float(final["test_acc"]) if f == selected and final["test_acc"] is not None else None, int(n_test))
         for f in FAMILIES
     ]
-    del val
     return spark.createDataFrame(
         rows, "family string, param double, val_acc double, selected boolean, test_acc double, n_test bigint"
     )

@@ -262,7 +262,9 @@ def polynomial_predictions(vec: DataFrame, fits: dict) -> DataFrame:
 def validation_curve(pred: DataFrame, param: str) -> DataFrame:
     """Train and validation RMSE and R2 per parameter value, and their gap."""
     m = regression_metrics(pred.filter(F.col("split").isin("train", "validation")), [param, "split"])
-    pick = lambda s, c: F.max(F.when(F.col("split") == s, F.col(c)))
+    def pick(s: str, c: str):
+        return F.max(F.when(F.col("split") == s, F.col(c)))
+
     return m.groupBy(param).agg(
         pick("train", "rmse").alias("train_rmse"), pick("validation", "rmse").alias("val_rmse"),
         pick("train", "r2").alias("train_r2"), pick("validation", "r2").alias("val_r2"),
