@@ -59,9 +59,14 @@ def clean_car_specs(raw: DataFrame, where: Column | None = None) -> DataFrame:
 
 
 def unparsable_counts(raw: DataFrame) -> DataFrame:
-    """Side output of the ingest: delivered rows whose horsepower text is junk."""
+    """Side output of the ingest: horsepower texts present but not numbers.
+
+    Counted over delivered rows and over distinct records.
+    """
+    bad = unparsable(F.col("horsepower"))
     return raw.agg(
-        F.count_if(unparsable(F.col("horsepower"))).alias("unparsable_horsepower"),
+        F.count_if(bad).alias("unparsable_horsepower"),
+        F.count_distinct(F.when(bad, F.col("record_id"))).alias("unparsable_records"),
         F.count("*").alias("rows_read"),
     )
 

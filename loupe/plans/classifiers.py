@@ -28,7 +28,7 @@ from loupe.operators.linear import moments
 from loupe.operators.metrics import confusion_matrix as metric_confusion
 from loupe.operators.neighbors import knn_join
 from loupe.plans import images as IP
-from loupe.session import store
+from loupe.session import scratch, store
 
 N_COMPONENTS = 100
 EPS = 1e-8
@@ -56,7 +56,7 @@ def split_images(spark: SparkSession, data_dir: str) -> DataFrame:
     The fits below make several passes; reading the written table keeps each
     pass from repeating the deduplication and the split.
     """
-    return store(spark, "images").write(
+    return scratch(spark, "images").write(
         S.stratified_split(IP.images(spark, data_dir), "image_id", "label"), "image_splits"
     )
 
@@ -161,13 +161,15 @@ def pca_explained_variance(spark: SparkSession, data_dir: str, n_components: int
 
 
 def reduced_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reduced feature table, written once and read back."""
+    """The reduced features of this call, written once and read back."""
     feats, _, _ = reduce(split_images(spark, data_dir))
-    return store(spark, "images").write(feats, "reduced_features")
+    return scratch(spark, "images").write(feats, "reduced_features")
 
 
 def reduce_image_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reduced_features(spark, data_dir).select("image_id", "label", "split", "features")
+    """Writes the reduced feature table and returns it."""
+    feats, _, _ = reduce(split_images(spark, data_dir))
+    return store(spark, "images").write(feats, "reduced_features").select("image_id", "label", "split", "features")
 
 
 # ---------------------------------------------------------------- classifiers
@@ -274,7 +276,7 @@ def refit_and_test(split_df: DataFrame, family: str, param) -> DataFrame:
     """Refit statistics, components and the model on train plus validation; score test."""
     fit_splits = ("train", "validation")
     feats, _, _ = reduce(split_df, fit_splits)
-    feats = store(split_df.sparkSession, "images").write(feats, "refit_features")
+    feats = scratch(split_df.sparkSession, "images").write(feats, "refit_features")
     if family == "logreg":
         pred = logistic_scores(feats, float(param), fit_splits)
     elif family == "svm":
@@ -299,7 +301,7 @@ def select_and_refit_df(split_df: DataFrame, curves: dict) -> DataFrame:
 def select_and_refit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     split_df = split_images(spark, data_dir)
     feats, _, _ = reduce(split_df)
-    feats = store(spark, "images").write(feats, "reduced_features")
+    feats = scratch(spark, "images").write(feats, "reduced_features")
     curves = {"logreg": sweep_logistic_c_df(feats), "svm": sweep_svm_c_df(feats), "knn": sweep_knn_classification_df(feats)}
     return select_and_refit_df(split_df, curves)
 

@@ -26,7 +26,7 @@ from loupe.operators import split as S
 from loupe.operators.features import OneHotModel, fit_median_fill, fit_one_hot, fit_scaler
 from loupe.operators.metrics import regression_metrics
 from loupe.operators.neighbors import knn_join
-from loupe.session import store
+from loupe.session import scratch, store
 from loupe.sources.tables import read_table
 
 # The eight modelling features, in order.
@@ -168,7 +168,10 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_car_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the modelling table partitioned by split and returns it."""
-    return _prepared(spark, data_dir)
+    prepared = prepared_rows(clean_cars(spark, data_dir))
+    return store(spark, "fuel").write(prepared, "car_features", partition_by=["split"]).select(
+        "record_id", "split", "mpg", *NUMERIC_FEATURES, "origin_2", "origin_3"
+    )
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +181,7 @@ def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     each pass from repeating the ingest, the deduplication and the fills.
     """
     prepared = prepared_rows(clean_cars(spark, data_dir))
-    return store(spark, "fuel").write(prepared, "car_features", partition_by=["split"]).select(
+    return scratch(spark, "fuel").write(prepared, "car_features", partition_by=["split"]).select(
         "record_id", "split", "mpg", *NUMERIC_FEATURES, "origin_2", "origin_3"
     )
 

@@ -76,3 +76,15 @@ def store(spark: SparkSession, sub: str | None = None) -> TableStore:
     """A table store under the output root, optionally in a sub-folder."""
     root = output_root(spark)
     return TableStore(spark, f"{root}/{sub}" if sub else root)
+
+
+def scratch(spark: SparkSession, sub: str) -> TableStore:
+    """A fresh folder for the intermediate tables of one call.
+
+    Intermediate tables cut the lineage of multi-pass fits. Each call gets its
+    own folder, so a later call never replaces files that an earlier, still
+    unread result depends on.
+    """
+    import uuid
+
+    return TableStore(spark, f"{output_root(spark)}/scratch/{sub}/{uuid.uuid4().hex}")

@@ -93,10 +93,8 @@ def test_logistic_near_optimum(feats):
 
 
 def test_knn_vote_matches_brute_force(spark, sf001):
-    from loupe.session import store
-
     got = {r["image_id"]: r["pred"] for r in CL.knn_classification(spark, sf001, k=5).collect()}
-    allp = store(spark, "images").read("reduced_features").toPandas().sort_values("image_id")
+    allp = CL.reduce_image_features(spark, sf001).toPandas().sort_values("image_id")
     tr = allp[allp.split == "train"]
     x, y, ids = np.stack(tr.features), tr.label.to_numpy(), tr.image_id.to_numpy()
     for r in allp.itertuples():
