@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loupe.llm import personal_data, pieces, secret_scan, token_counts
+from loupe.llm import chat, fingerprints, mixing, personal_data, pieces, secret_scan, token_counts
+from loupe.llm.batches import WORD
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +62,52 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document."""
     return span_report(personal_data.find_personal_data(documents(spark, data_dir), keep=["doc_id"]), personal_data.BASE_KINDS)
+
+
+def conversation_report(rows: DataFrame) -> DataFrame:
+    """Formats conversations and reports what can be read back from the formatted texts."""
+    template = chat.Template()
+    done = chat.format_conversations(rows, template).withColumn("turns", template.read_turns(F.col("formatted")))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: template.unescape(s["text"])), "")
+    return done.select(
+        "conv_id", F.size("turns").cast("bigint").alias("n_turns"), hex_digest(said).alias("turns_sha256"),
+        F.length(learned).cast("bigint").alias("loss_chars"), hex_digest(learned).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"), "first_bad_turn",
+    )
+
+
+def word_count(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+
+
+def cycled_weights(docs: DataFrame) -> DataFrame:
+    """Weights 1, 2, 3 and again for the sources in order of code points, null last."""
+    place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col("source").asc_nulls_last()))
+    return docs.select("source").distinct().select("source", ((place - 1) % 3 + 1).alias("weight"))
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a weighted mix of all sources takes."""
+    docs = documents(spark, data_dir)
+    return mixing.mix_sources(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), cycled_weights(docs))
+
+
+def version_report(versions: DataFrame) -> DataFrame:
+    """Fingerprints of each ``text`` and its ``edited`` version, and how like them and the ``other`` text are.
+
+    Null texts count as empty.
+    """
+    text, edited = (F.coalesce(F.col(c), F.lit("")) for c in ("text", "edited"))
+    cut = versions.select(
+        "doc_id", F.length(text).cast("bigint").alias("n_chars"), hex_digest(edited).alias("edited_sha256"),
+        *[fingerprints.digests(F.col(c)).alias(c) for c in ("text", "edited", "other")],
+    ).checkpoint()
+    pair = lambda name: F.struct(F.lit(name).alias("version"), F.col("text").alias("a"), F.col(name).alias("b"))
+    pairs = cut.select("doc_id", F.inline(F.array(pair("edited"), pair("other"))))
+    near = fingerprints.likeness(pairs, ["doc_id", "version"]).groupBy("doc_id").agg(*[
+        F.max(F.when(F.col("version") == v, F.col("likeness"))).alias(name) for v, name in (("edited", "near_edited"), ("other", "near_next"))])
+    return cut.select(
+        "doc_id", "n_chars", "edited_sha256", fingerprints.fingerprint(F.col("text")).alias("fingerprint"),
+        fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"),
+    ).join(near, "doc_id")
