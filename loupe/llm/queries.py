@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loupe.llm import chat, fingerprints, mixing, personal_data, pieces, secret_scan, token_counts
+from loupe.llm import (
+    chat, fingerprints, language, mixing, personal_data, pieces, quality, secret_scan, simhash, token_counts,
+)
 from loupe.llm.batches import WORD
 
 
@@ -111,3 +113,25 @@ def version_report(versions: DataFrame) -> DataFrame:
         "doc_id", "n_chars", "edited_sha256", fingerprints.fingerprint(F.col("text")).alias("fingerprint"),
         fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"),
     ).join(near, "doc_id")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    found = simhash.near_duplicates(documents(spark, data_dir))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document and whether fixed limits and the learned rules keep it."""
+    docs = documents(spark, data_dir)
+    rules = quality.learn_from_labels(docs, spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet"))
+    counted = quality.text_statistics(docs, keep=["doc_id"])
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return counted.select("doc_id", *quality.COUNTS[:5], failed.alias("base_failed"), (~failed & quality.is_good(rules)).alias("kept"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document by a network that never saw a quarter of them."""
+    docs = documents(spark, data_dir).select("doc_id", "text", "lang", language.held_out(F.col("doc_id")).alias("held_out"))
+    net = language.learn_languages(docs.filter(~F.col("held_out")))
+    return language.identify_language(docs, net, keep=["doc_id", "held_out"])
