@@ -81,9 +81,12 @@ def rows_of(*rows: tuple) -> Column:
 
 
 def peeled(pairs: DataFrame, ids: list[str], attempt: int) -> DataFrame:
-    """Subtracts the sketches of each pair and peels them: ``found`` holds what only one side has, null if stuck."""
-    both = F.size("a") + F.size("b")
-    sized = pairs.withColumn("slots", F.lit(SLOTS) if attempt == 0 else F.greatest(both * 2 ** (attempt - 1), F.lit(SLOTS)))
+    """Subtracts the sketches of each pair and peels them: ``differing`` holds what only one side has, null if stuck.
+
+    Pairs without a difference give no row.
+    """
+    # Dealt out by pair before the digests become rows, so no aggregation below has to shuffle cells.
+    sized = pairs.repartition(*ids).withColumn("slots", F.greatest((F.size("a") + F.size("b")) * 2 ** attempt, F.lit(SLOTS)))
     side = lambda c, n: F.transform(c, lambda k: F.struct(F.lit(n).alias("n"), k.alias("x")))
     keys = sized.select(*ids, "slots", F.explode(F.concat(side("a", 1), side("b", -1))).alias("k")).select(*ids, "slots", "k.*")
     place = lambda f, x="x": slot(F.col(x), f, F.col("slots"), attempt)
@@ -99,26 +102,25 @@ def peeled(pairs: DataFrame, ids: list[str], attempt: int) -> DataFrame:
         out = rows_of(*[(f, place(f), -F.col("n"), F.col("x")) for f in range(3)], (FOUND, F.col("x"), F.col("n"), F.lit(0).cast("bigint")))
         cells = merged(cells.select(*ids, "slots", F.inline(F.when(alone, F.concat(itself, out)).otherwise(itself))), ids)
     stuck = F.max((F.col("function") != FOUND).cast("int")) == 1
-    return cells.groupBy(*ids).agg(F.when(~stuck, F.collect_list("slot")).alias("found"), F.lit(True).alias("differs"))
+    return cells.groupBy(*ids).agg(F.when(~stuck, F.collect_list("slot")).alias("differing"))
 
 
 def differences(pairs: DataFrame, ids: list[str]) -> DataFrame:
-    """For each pair of digest arrays ``a`` and ``b``: ``differing``, the digests that only one of them holds.
+    """For each pair of digest arrays ``a`` and ``b`` that differ: ``differing``, the digests that only one of them holds.
 
-    The first attempt subtracts the fingerprints themselves. What gets stuck is
-    tried again with as many slots as digests, then twice as many and so on.
-    Pairs left after the last attempt, which take a rare tie of all hashes, are
-    compared directly.
+    A sketch has as many slots per hash function as the pair has digests. What
+    gets stuck is tried again with twice as many, and so on. Pairs left after
+    the last attempt, which take a rare tie of all hashes, are compared directly.
+    ``pairs`` is read once per attempt.
     """
-    left = pairs.select(*ids, "a", "b").repartition(*ids).checkpoint()
-    done = None
+    left, done = pairs.select(*ids, "a", "b"), None
     for attempt in range(ATTEMPTS):
-        tried = left.join(peeled(left, ids, attempt), ids, "left").withColumn(
-            "differing", F.when(F.col("differs"), F.col("found")).otherwise(F.array().cast("array<bigint>"))).checkpoint()
-        solved = tried.filter(F.col("differing").isNotNull()).select(*ids, "differing")
+        tried = peeled(left, ids, attempt).checkpoint()
+        solved = tried.filter(F.col("differing").isNotNull())
         done = solved if done is None else done.unionByName(solved)
-        left = tried.filter(F.col("differing").isNull()).select(*ids, "a", "b")
-        if left.isEmpty():
+        stuck = tried.filter(F.col("differing").isNull()).select(*ids)
+        left = pairs.join(stuck, ids, "left_semi").select(*ids, "a", "b")
+        if stuck.isEmpty():
             return done
     exact = F.concat(F.array_except("a", "b"), F.array_except("b", "a"))
     return done.unionByName(left.select(*ids, exact.alias("differing")))
@@ -129,4 +131,4 @@ def likeness(pairs: DataFrame, ids: list[str]) -> DataFrame:
     both = pairs.select(*ids, (F.size("a") + F.size("b")).alias("both"))
     differing = differences(pairs, ids).select(*ids, F.size("differing").alias("d"))
     alike = (F.col("both") - F.col("d")) / (F.col("both") + F.col("d"))
-    return both.join(differing, ids).select(*ids, F.when(F.col("both") == 0, 1.0).otherwise(alike).alias("likeness"))
+    return both.join(differing, ids, "left").fillna(0, ["d"]).select(*ids, F.when(F.col("both") == 0, 1.0).otherwise(alike).alias("likeness"))

@@ -109,10 +109,10 @@ def version_report(versions: DataFrame) -> DataFrame:
     pairs = cut.select("doc_id", F.inline(F.array(pair("edited"), pair("other"))))
     near = fingerprints.likeness(pairs, ["doc_id", "version"]).groupBy("doc_id").agg(*[
         F.max(F.when(F.col("version") == v, F.col("likeness"))).alias(name) for v, name in (("edited", "near_edited"), ("other", "near_next"))])
-    return cut.select(
+    return cut.drop("other").join(near, "doc_id").select(
         "doc_id", "n_chars", "edited_sha256", fingerprints.fingerprint(F.col("text")).alias("fingerprint"),
-        fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"),
-    ).join(near, "doc_id")
+        fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"), "near_edited", "near_next",
+    )
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
