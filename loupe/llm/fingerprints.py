@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loupe.session import cut_lineage
+
 SENTENCE_END = r"(?<=[.!?])\x20+"
 SLOTS = 8  # cells per hash function in the fingerprint itself
 ATTEMPTS = 6  # sketches per pair, each larger than the one before
@@ -115,7 +117,7 @@ def differences(pairs: DataFrame, ids: list[str]) -> DataFrame:
     """
     left, done = pairs.select(*ids, "a", "b"), None
     for attempt in range(ATTEMPTS):
-        tried = peeled(left, ids, attempt).checkpoint()
+        tried = peeled(left, ids, attempt).transform(cut_lineage)
         solved = tried.filter(F.col("differing").isNotNull())
         done = solved if done is None else done.unionByName(solved)
         stuck = tried.filter(F.col("differing").isNull()).select(*ids)

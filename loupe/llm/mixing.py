@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loupe.session import cut_lineage
+
 
 def apportion(df: DataFrame, weight: str, seats: str, group: list[str], tie: str, out: str) -> DataFrame:
     """Adds ``out``: the whole seats of each row, by highest quotients weight / (2 s + 1) within its group.
@@ -71,7 +73,7 @@ def mix_sources(
     sized = docs.select(
         F.col(id_col).alias("_id"), key(source_col).alias("source_key"), F.col(size_col).cast("bigint").alias("size"),
         F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(shards)).cast("int").alias("shard"),
-    ).checkpoint()
+    ).transform(cut_lineage)
     by_shard = sized.groupBy("source_key", "shard").agg(F.sum("size").alias("shard_size"))
     sources = by_shard.groupBy("source_key").agg(F.sum("shard_size").alias("source_size"))
     sources = targets(sources.join(weights.select(key("source").alias("source_key"), "weight"), "source_key"), total, most)

@@ -11,6 +11,7 @@ from loupe.llm import (
     chat, fingerprints, language, mixing, personal_data, pieces, quality, secret_scan, simhash, token_counts,
 )
 from loupe.llm.batches import WORD
+from loupe.session import cut_lineage
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,7 @@ def version_report(versions: DataFrame) -> DataFrame:
     cut = versions.select(
         "doc_id", F.length(text).cast("bigint").alias("n_chars"), hex_digest(edited).alias("edited_sha256"),
         *[fingerprints.digests(F.col(c)).alias(c) for c in ("text", "edited", "other")],
-    ).checkpoint()
+    ).transform(cut_lineage)
     pair = lambda name: F.struct(F.lit(name).alias("version"), F.col("text").alias("a"), F.col(name).alias("b"))
     pairs = cut.select("doc_id", F.inline(F.array(pair("edited"), pair("other"))))
     near = fingerprints.likeness(pairs, ["doc_id", "version"]).groupBy("doc_id").agg(*[

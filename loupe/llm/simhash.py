@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loupe.llm.batches import WORD, add_from_text
+from loupe.session import cut_lineage
 
 BITS = 64
 GROUP_LIMIT = 256  # distinct fingerprints per group that are compared in pairs
@@ -137,7 +138,7 @@ def near_links(classes: DataFrame, radius: int) -> DataFrame:
                       for i, (a, b) in enumerate(combinations(range(parts), 2))])
     banded = classes.select(F.inline(bands), "fingerprint", "node")
     sizes = banded.groupBy("band", "key").agg(F.count(F.lit(1)).alias("members")).filter(F.col("members") > 1)
-    grouped = banded.join(sizes, ["band", "key"]).checkpoint()
+    grouped = banded.join(sizes, ["band", "key"]).transform(cut_lineage)
     compared = (
         grouped.filter(F.col("members") <= GROUP_LIMIT).select("band", "key", "fingerprint", "node")
         .repartition("band", "key").sortWithinPartitions("band", "key")
@@ -173,7 +174,7 @@ def components(links: DataFrame) -> DataFrame:
         least = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         return edges.join(least, "a")
 
-    edges = links.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct().checkpoint()
+    edges = links.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct().transform(cut_lineage)
     before = None
     while True:
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -184,7 +185,7 @@ def components(links: DataFrame) -> DataFrame:
         large = to_smallest(both).filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         small = to_smallest(large)
         moved = small.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(small.select("a", F.col("least").alias("b")))
-        edges = moved.filter(F.col("a") != F.col("b")).distinct().checkpoint()
+        edges = moved.filter(F.col("a") != F.col("b")).distinct().transform(cut_lineage)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -194,8 +195,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_col:
     bits. Null texts and texts without words have the fingerprint 0 and link
     like others. Ids are whole numbers.
     """
-    marked = add_fingerprint(docs, shingle, text_col, [id_col]).checkpoint()
-    classes = marked.groupBy("fingerprint").agg(F.min(id_col).alias("node")).checkpoint()
+    marked = add_fingerprint(docs, shingle, text_col, [id_col]).transform(cut_lineage)
+    classes = marked.groupBy("fingerprint").agg(F.min(id_col).alias("node")).transform(cut_lineage)
     linked = classes.join(components(near_links(classes, radius)), "node", "left")
     named = linked.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return marked.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
