@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loupe.operators.quantiles import COLLECT_LIMIT, exact_quantiles
+from loupe.operators.quantiles import column_quantiles
 
 QUARTILES = [0.25, 0.5, 0.75]
 SQRT_2PI = math.sqrt(2 * math.pi)
@@ -34,20 +34,11 @@ def describe(df: DataFrame, columns: list[str], approx_accuracy: int | None = No
         if approx_accuracy:
             aggs.append(F.percentile_approx(x, QUARTILES, approx_accuracy).alias(f"q_{c}"))
     row = df.agg(*aggs).first()
+    exact = {} if approx_accuracy else column_quantiles(df, columns, QUARTILES)
     out = []
     for c in columns:
-        n = row[f"n_{c}"]
-        if approx_accuracy:
-            q = row[f"q_{c}"] if n else [None] * 3
-        elif n <= COLLECT_LIMIT:
-            q = None
-        else:
-            q = exact_quantiles(df, c, QUARTILES, n=n)
-        out.append((c, n, row[f"mean_{c}"], row[f"std_{c}"], row[f"min_{c}"], q, row[f"max_{c}"]))
-    if not approx_accuracy and any(o[5] is None for o in out):
-        small = [o[0] for o in out if o[5] is None]
-        qrow = df.agg(*[F.percentile(F.col(c).cast("double"), QUARTILES).alias(c) for c in small]).first()
-        out = [o if o[5] is not None else o[:5] + (qrow[o[0]] or [None] * 3,) + o[6:] for o in out]
+        q = exact[c] if exact else row[f"q_{c}"] or [None] * 3
+        out.append((c, row[f"n_{c}"], row[f"mean_{c}"], row[f"std_{c}"], row[f"min_{c}"], q, row[f"max_{c}"]))
     rows = [
         (c, int(n), mean, std, mn, *(float(v) if v is not None else None for v in q), mx)
         for c, n, mean, std, mn, q, mx in out
@@ -68,7 +59,11 @@ def histogram(df: DataFrame, column: str, bins: int = 15) -> DataFrame:
     if lo is None:
         return spark.createDataFrame([], "bin int, lo_edge double, hi_edge double, n bigint")
     w = (hi - lo) / bins
-    b = F.lit(0) if w == 0 else F.least(F.floor((x - F.lit(lo)) / F.lit(w)).cast("int"), F.lit(bins - 1))
+    guess = F.floor((x - F.lit(lo)) / F.lit(w)) if w else F.lit(0)
+    edge = lambda i: F.lit(lo) + i * F.lit(w)
+    # The division may round across an edge, so the edges themselves decide.
+    near = F.when(x < edge(guess), guess - 1).when(x >= edge(guess + 1), guess + 1).otherwise(guess)
+    b = F.greatest(F.least(near, F.lit(bins - 1)), F.lit(0)).cast("int") if w else F.lit(0)
     counts = df.filter(x.isNotNull()).groupBy(b.alias("bin")).agg(F.count("*").alias("n"))
     grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return grid.join(F.broadcast(counts), "bin", "left").select(

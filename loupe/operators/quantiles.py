@@ -1,22 +1,18 @@
-"""Exact quantiles with linear interpolation, without buffering a whole column.
+"""Exact quantiles with linear interpolation, by one method for every size.
 
-Spark's exact ``percentile`` keeps every distinct value of a column in one
-aggregation buffer. For columns with at most ``collect_limit`` non-NULL values
-that buffer is bounded and the built-in is used. Larger columns are narrowed
-instead: approximate quantiles cut the column into buckets, the bucket
-holding the wanted rank is counted exactly, and the search repeats inside it
-until at most ``collect_limit`` candidates remain, which are then sorted.
+Values are counted, the distinct ones are dealt out in ranges, and the counts of
+the ranges tell which one holds a wanted rank. Only these range totals and the
+values at the wanted ranks reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-COLLECT_LIMIT = 1_000_000
-NARROW_BUCKETS = 256
+from loupe.session import cut_lineage
 
 
 def quantile_positions(n: int, probs: list[float]) -> list[tuple[int, int, float]]:
@@ -30,77 +26,45 @@ def quantile_positions(n: int, probs: list[float]) -> list[tuple[int, int, float
     return out
 
 
-def _value_at_rank(df: DataFrame, col: str, rank: int, collect_limit: int) -> float:
-    """The value at 0-based ``rank`` of the sorted non-NULL values of ``col``."""
-    sub = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    lo_val, hi_val, offset = None, None, 0
-    while True:
-        cond = F.lit(True)
-        if lo_val is not None:
-            cond = cond & (F.col("v") > F.lit(lo_val))
-        if hi_val is not None:
-            cond = cond & (F.col("v") <= F.lit(hi_val))
-        band = sub.filter(cond)
-        m = band.count()
-        target = rank - offset
-        if m <= collect_limit:
-            values = sorted(r[0] for r in band.collect())
-            return values[target]
-        probs = [i / NARROW_BUCKETS for i in range(1, NARROW_BUCKETS)]
-        edges = sorted(set(band.approxQuantile("v", probs, 1.0 / (4 * NARROW_BUCKETS))))
-        bucket = F.lit(0)
-        for e in edges:
-            bucket = bucket + (F.col("v") > F.lit(e)).cast("int")
-        counts = sorted(band.groupBy(bucket.alias("b")).count().collect())
-        seen = 0
-        for b, c in counts:
-            if seen + c > target:
-                new_lo = edges[b - 1] if b > 0 else lo_val
-                new_hi = edges[b] if b < len(edges) else hi_val
-                if new_lo == lo_val and new_hi == hi_val:
-                    # One value fills the band: it is the answer.
-                    return band.agg(F.min("v")).first()[0]
-                lo_val, hi_val, offset = new_lo, new_hi, offset + seen
-                break
-            seen += c
+def column_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float | None]]:
+    """Linearly interpolated quantiles of the non-NULL values of each column; None for a column without values."""
+    entry = lambda i, c: F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("v"))
+    long = df.select(F.inline(F.array(*[entry(i, c) for i, c in enumerate(columns)]))).filter(F.col("v").isNotNull())
+    counts = cut_lineage(
+        long.groupBy("c", "v").agg(F.count("*").alias("n")).repartitionByRange("c", "v")
+        .withColumn("part", F.spark_partition_id())
+    )
+    totals = sorted(map(tuple, counts.groupBy("c", "part").agg(F.sum("n")).collect()))
+    sizes = {i: sum(n for c, _, n in totals if c == i) for i in range(len(columns))}
+    places = {i: quantile_positions(n, probs) for i, n in sizes.items() if n}
+    wanted = []
+    for i, ranks in places.items():
+        for rank in sorted({r for lo, hi, _ in ranks for r in (lo, hi)}):
+            before = 0
+            for part, n in ((p, n) for c, p, n in totals if c == i):
+                if rank < before + n:
+                    wanted.append((i, part, rank, rank - before))
+                    break
+                before += n
+    if not wanted:
+        return {c: [None for _ in probs] for c in columns}
+    # One row per wanted rank, at most two for each probability and column.
+    ranks = df.sparkSession.createDataFrame(wanted, "c int, part int, rank bigint, place bigint")
+    reached = F.sum("n").over(Window.partitionBy("c", "part").orderBy("v"))
+    found = counts.withColumn("reached", reached).join(F.broadcast(ranks), ["c", "part"]).filter(
+        (F.col("place") < F.col("reached")) & (F.col("place") >= F.col("reached") - F.col("n")))
+    at = {(r["c"], r["rank"]): r["v"] for r in found.collect()}
+    return {
+        c: [at[i, lo] + (at[i, hi] - at[i, lo]) * w if w else at[i, lo] for lo, hi, w in places[i]] if i in places
+        else [None for _ in probs] for i, c in enumerate(columns)
+    }
 
 
-def exact_quantiles(
-    df: DataFrame, col: str, probs: list[float], n: int | None = None,
-    collect_limit: int = COLLECT_LIMIT,
-) -> list[float | None]:
-    """Linearly interpolated quantiles of the non-NULL values of ``col``."""
-    if n is None:
-        n = df.filter(F.col(col).isNotNull()).count()
-    if n == 0:
-        return [None for _ in probs]
-    if n <= collect_limit:
-        row = df.agg(F.percentile(F.col(col).cast("double"), probs).alias("q")).first()
-        return list(row["q"])
-    cache: dict[int, float] = {}
-    out = []
-    for lo, hi, w in quantile_positions(n, probs):
-        for r in (lo, hi):
-            if r not in cache:
-                cache[r] = _value_at_rank(df, col, r, collect_limit)
-        out.append(cache[lo] + (cache[hi] - cache[lo]) * w if w else cache[lo])
-    return out
-
+def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
+    """Linearly interpolated quantiles of one column."""
+    return column_quantiles(df, [col], probs)[col]
 
-def exact_median(df: DataFrame, col: str, collect_limit: int = COLLECT_LIMIT) -> float | None:
-    """Exact median: the mean of the two middle values when the count is even."""
-    return exact_quantiles(df, col, [0.5], collect_limit=collect_limit)[0]
 
-
-def exact_medians(df: DataFrame, columns: list[str], collect_limit: int = COLLECT_LIMIT) -> dict:
-    """Exact medians of several columns: one count pass, one percentile pass."""
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first().asDict()
-    small = [c for c in columns if 0 < counts[c] <= collect_limit]
-    out = {c: None for c in columns if counts[c] == 0}
-    if small:
-        row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in small]).first()
-        out.update({c: row[c] for c in small})
-    for c in columns:
-        if c not in out:
-            out[c] = exact_quantiles(df, c, [0.5], n=counts[c], collect_limit=collect_limit)[0]
-    return out
+def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
+    """Exact medians of several columns: the mean of the two middle values when their number is even."""
+    return {c: q[0] for c, q in column_quantiles(df, columns, [0.5]).items()}

@@ -28,7 +28,7 @@ from loupe.operators.linear import moments
 from loupe.operators.metrics import confusion_matrix as metric_confusion
 from loupe.operators.neighbors import knn_join
 from loupe.plans import images as IP
-from loupe.session import scratch, store
+from loupe.session import scratch, results
 
 N_COMPONENTS = 100
 EPS = 1e-8
@@ -169,7 +169,7 @@ def reduced_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def reduce_image_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the reduced feature table and returns it."""
     feats, _, _ = reduce(split_images(spark, data_dir))
-    return store(spark, "images").write(feats, "reduced_features").select("image_id", "label", "split", "features")
+    return results(spark, "images").write(feats, "reduced_features").select("image_id", "label", "split", "features")
 
 
 # ---------------------------------------------------------------- classifiers
@@ -308,7 +308,7 @@ def select_and_refit_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 
 def image_linear_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole classical job; writes each stage's table, returns one row per family."""
-    out = store(spark, "images")
+    out = results(spark, "images")
     raw = IP.raw_images(spark, data_dir)
     out.write(IP.quarantine(raw), "image_quarantine")
     table = out.write(IP.valid_images(raw), "image_table")

@@ -26,7 +26,7 @@ from loupe.operators import split as S
 from loupe.operators.features import OneHotModel, fit_median_fill, fit_one_hot, fit_scaler
 from loupe.operators.metrics import regression_metrics
 from loupe.operators.neighbors import knn_join
-from loupe.session import scratch, store
+from loupe.session import scratch, results
 from loupe.sources.tables import read_table
 
 # The eight modelling features, in order.
@@ -113,7 +113,7 @@ def ingest_car_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     numbers. Both tables are replaced whole, so a rerun gives the same rows.
     """
     raw = raw_cars(spark, data_dir)
-    out = store(spark, "fuel")
+    out = results(spark, "fuel")
     out.write(C.unparsable_counts(raw), "ingest_unparsable")
     return out.write(C.clean_car_specs(raw), "clean_car_specs")
 
@@ -169,7 +169,7 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_car_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the modelling table partitioned by split and returns it."""
     prepared = prepared_rows(clean_cars(spark, data_dir))
-    return store(spark, "fuel").write(prepared, "car_features", partition_by=["split"]).select(
+    return results(spark, "fuel").write(prepared, "car_features", partition_by=["split"]).select(
         "record_id", "split", "mpg", *NUMERIC_FEATURES, "origin_2", "origin_3"
     )
 
@@ -216,7 +216,7 @@ def knn_fuel_holdout(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     result = regression_metrics(pred).select(
         F.lit(f"KNN (k={k})").alias("model"), F.col("n").alias("n_test"), "mse", "rmse", "mae", "r2"
     )
-    return store(spark, "fuel").write(result, "knn_fuel_holdout")
+    return results(spark, "fuel").write(result, "knn_fuel_holdout")
 
 
 
@@ -357,7 +357,7 @@ def _sharded(spark: SparkSession, vec: DataFrame, name: str, lr: float, epochs:
     per_epoch = D.sharded_descent(train, "record_id", "x", "mpg", lr, epochs, batch, shard_rows)
     weights = sorted((r["epoch"], r["w"], r["b"]) for r in per_epoch.collect())
     history = [(np.array(w), b) for _, w, b in weights]
-    store(spark, "fuel").write(_history(spark, moms, history), f"{name}_history")
+    results(spark, "fuel").write(_history(spark, moms, history), f"{name}_history")
     w, b = history[-1]
     return _term_rows(spark, w, b)
 
@@ -444,12 +444,12 @@ def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     d = best_param(sweep_poly_degree_df(vec), "degree")
     k = best_param(sweep_knn_regression_df(vec), "k")
     result = compare_regressors_df(prepared, d, k)
-    return store(spark, "fuel").write(result, "compare_regressors")
+    return results(spark, "fuel").write(result, "compare_regressors")
 
 
 def fuel_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole regression job; writes every stage's table and returns the comparison."""
-    out = store(spark, "fuel")
+    out = results(spark, "fuel")
     raw = raw_cars(spark, data_dir)
     out.write(C.unparsable_counts(raw), "ingest_unparsable")
     clean = out.write(C.clean_car_specs(raw), "clean_car_specs")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loupe.operators import images as I
 from loupe.operators import split as S
-from loupe.session import store
+from loupe.session import results
 from loupe.sources.tables import read_table
 
 # Default seed and epoch of the seeded image transforms.
@@ -60,7 +60,7 @@ def images(spark: SparkSession, data_dir: str, with_pixels: bool = True) -> Data
 def ingest_image_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the valid image table and the quarantine; returns the valid table."""
     raw = raw_images(spark, data_dir)
-    out = store(spark, "images")
+    out = results(spark, "images")
     out.write(quarantine(raw), "image_quarantine")
     return out.write(valid_images(raw), "image_table")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loupe.operators import clean as C
 from loupe.operators import profile as P
 from loupe.plans.fuel import clean_cars
-from loupe.session import store
+from loupe.session import results
 
 NUMERIC_COLUMNS = ["mpg", "cylinders", "displacement", "horsepower", "weight", "acceleration", "model_year", "origin"]
 FEATURES = NUMERIC_COLUMNS[1:]
@@ -58,7 +58,7 @@ def feature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_car_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes every profile table from one clean table; returns the summary."""
-    out = store(spark, "profile")
+    out = results(spark, "profile")
     clean = out.write(clean_cars(spark, data_dir), "clean_car_specs")
     out.write(C.missing_rows(clean), "missing_rows")
     out.write(P.histogram(clean, TARGET, 15), "mpg_histogram")

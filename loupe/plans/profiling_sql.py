@@ -16,7 +16,8 @@ DESCRIBE_COLUMNS_SQL = "WITH" + _CLEAN_CTE + "\n" + "\nUNION ALL\n".join(
 VALUE_HISTOGRAM_SQL = "WITH" + _CLEAN_CTE + """,
 st AS (SELECT min(mpg) AS lo, max(mpg) AS hi, (max(mpg) - min(mpg)) / 15 AS w FROM clean),
 b AS (
-  SELECT CASE WHEN st.w = 0 THEN 0 ELSE least(CAST(floor((mpg - st.lo) / st.w) AS INTEGER), 14) END AS bin
+  SELECT CASE WHEN st.w = 0 THEN 0 ELSE (
+    SELECT max(e.i) FROM range(15) e(i) WHERE st.lo + e.i * st.w <= mpg) END AS bin
   FROM clean, st WHERE mpg IS NOT NULL
 )
 SELECT CAST(g.bin AS INTEGER) AS bin, st.lo + g.bin * st.w AS lo_edge, st.lo + (g.bin + 1) * st.w AS hi_edge,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loupe.session import results
 from loupe.sources.tables import read_table
 
 FINE_LR_FACTORS = [1.5, 1.0, 0.7, 1.0, 1.0]
@@ -46,9 +47,10 @@ def val_pct() -> Column:
 def epoch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = epoch_loss_summary(step_losses(spark, data_dir))
     checks = val_checks(spark, data_dir).select("trial_id", "epoch", val_pct().alias("val_acc_pct"))
-    return summary.join(checks, ["trial_id", "epoch"], "left").select(
+    log = summary.join(checks, ["trial_id", "epoch"], "left").select(
         "trial_id", "epoch", "n_batches", "train_loss", "lr", "val_acc_pct"
     )
+    return results(spark, "runs").write(log, "epoch_log")
 
 
 def running_curve(spark: SparkSession, data_dir: str) -> DataFrame:

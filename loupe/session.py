@@ -32,6 +32,17 @@ def output_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/loupe"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed and kept in the checkpoint folder, so later steps survive lost executors.
+
+    A session without such a folder gets one under the root of written tables.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_dir(df.sparkSession) or f"{output_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint()
+
+
 class TableStore:
     """Writes named tables under one folder and reads them back.
 
@@ -78,6 +89,13 @@ def store(spark: SparkSession, sub: str | None = None) -> TableStore:
     return TableStore(spark, f"{root}/{sub}" if sub else root)
 
 
+def results(spark: SparkSession, sub: str) -> TableStore:
+    """A fresh folder for the tables that one call returns or reports, so calls never replace each other's."""
+    import uuid
+
+    return TableStore(spark, f"{output_root(spark)}/{sub}/{uuid.uuid4().hex}")
+
+
 def scratch(spark: SparkSession, sub: str) -> TableStore:
     """A fresh folder for the intermediate tables of one call.
 
