@@ -25,12 +25,19 @@ DIGITS = frozenset("0123456789")
 LOCAL = ALNUM | frozenset("._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+RUN = re.compile(r"[0-9]+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
 ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 
 
+def valid_octet(part: str) -> bool:
+    """Up to 255, whatever the number of leading zeros."""
+    value = part.lstrip("0") or "0"
+    return len(value) < 4 and int(value) <= 255
+
+
 def passes_luhn(digits: str) -> bool:
     """Card check digit: every second digit from the right doubled, digits summed, a multiple of ten."""
     doubled = sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
@@ -64,10 +71,10 @@ class Expander:
     def digit(self, at: int) -> None:
         if at >= self.taken["ip"]:
             if m := ADDRESS.match(self.text, at):
-                self.add("ip", at, m.end(), all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split(".")))
-            elif at + 1 < len(self.text) and self.text[at + 1] in DIGITS:
-                # No match starts later in this run of digits either, unless dots follow it.
-                self.taken["ip"] = at + 1
+                self.add("ip", at, m.end(), all(valid_octet(p) for p in m[0].split(".")))
+            else:
+                # No match starts later in this run of digits either.
+                self.taken["ip"] = RUN.match(self.text, at).end()
         if at >= self.taken["card"]:
             if m := CARD.match(self.text, at):
                 digits = re.sub("[^0-9]", "", m[0])
