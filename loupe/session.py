@@ -59,8 +59,10 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        writer = df.write.mode("overwrite")
+    def write(
+        self, df: DataFrame, name: str, partition_by: list[str] | None = None, options: dict[str, str] | None = None,
+    ) -> DataFrame:
+        writer = df.write.mode("overwrite").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))

@@ -86,9 +86,45 @@ def test_mlp_train_rows_seen(spark, sf0001):
     assert log.val_acc.between(0, 1).all()
 
 
-def test_cnn_train_resumes(spark, sf0001):
-    a = networks.cnn_train(spark, sf0001, arch="small", epochs=2).toPandas()
-    b = networks.cnn_train(spark, sf0001, arch="small", epochs=2).toPandas()
-    assert a.epoch.tolist() == [1, 2]
-    assert a.lr.tolist() == pytest.approx([1e-3, 1e-3 * (1 + math.cos(math.pi / 2)) / 2])
-    assert a.equals(b)
+def test_state_survives_the_table():
+    params, opt = {"w": np.arange(40000, dtype=np.float32).reshape(200, 200), "b": np.ones(3, np.float32)}, {"t": np.array([4.0], np.float32)}
+    table = networks.state_table("x", params, opt)
+    got = networks.read_state(table.take(np.arange(len(table))[::-1]))
+    for want, have in zip((params, opt), got):
+        assert want.keys() == have.keys() and all(np.array_equal(want[k], have[k]) for k in want)
+
+
+def test_average_of_shards_weighs_rows(spark):
+    rows = [t for i, n in enumerate([1, 3] + [0] * 30) for t in networks.state_table("x", {"w": np.full(2, i, np.float32)}, {}, i, n, 1.0, 1).to_pylist()]
+    shards = spark.createDataFrame([tuple(r.values()) for r in rows], networks.STATE_SCHEMA)
+    mean = networks.average_shards(shards, 32).toArrow()
+    assert networks.read_state(mean)[0]["w"].tolist() == [0.75, 0.75]
+    assert mean.select(["n_rows", "loss_sum", "n_batches"]).to_pylist() == [{"n_rows": 4, "loss_sum": 32.0, "n_batches": 32}]
+
+
+def test_stopped_training_goes_on_after_the_last_epoch(spark, sf0001, monkeypatch):
+    images = networks.augmented_images(spark, sf0001)
+    trials = [networks.Trial(key="t", arch="small", epochs=2, cosine=True)]
+    whole = networks.train_trials(spark, images, trials, "whole")[0].orderBy("epoch").collect()
+    train, seen = networks.train_round, []
+
+    def stop_at_second(rows, trials, state, epoch, n_shards):
+        seen.append(epoch)
+        if seen == [1, 2]:
+            raise RuntimeError("stopped")
+        return train(rows, trials, state, epoch, n_shards)
+
+    monkeypatch.setattr(networks, "train_round", stop_at_second)
+    with pytest.raises(RuntimeError):
+        networks.train_trials(spark, images, trials, "stopped")
+    resumed = networks.train_trials(spark, images, trials, "stopped")[0].orderBy("epoch").collect()
+    assert seen == [1, 2, 2]
+    assert [r.lr for r in resumed] == pytest.approx([1e-3, 5e-4])
+    assert [r.train_loss for r in resumed] == pytest.approx([r.train_loss for r in whole], rel=1e-4)
+
+
+def test_mlp_train_uses_every_row_in_rounds(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(networks, "SHARD_ROWS", 15)
+    log = networks.mlp_train(spark, sf0001, hidden=8, batches_per_round=1).toPandas()
+    n_train = networks.split_normalized(spark, sf0001).filter("split = 'train'").count()
+    assert log.rows_seen.iloc[-1] == n_train
