@@ -219,6 +219,21 @@ def knn_fuel_holdout(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     return results(spark, "fuel").write(result, "knn_fuel_holdout")
 
 
+def predict_missing_mpg(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Predicts mpg for the vehicles delivered without one, from the k nearest of those that have it.
+
+    Fills, means and deviations come from the vehicles with mpg alone, so one
+    prediction never depends on the other vehicles without it. Without any
+    vehicle to learn from, predictions are NULL.
+    """
+    clean = scratch(spark, "fuel").write(clean_cars(spark, data_dir), "clean_car_specs")
+    rows = ORIGIN_INDICATORS.transform(clean).withColumn("split", F.when(F.col("mpg").isNull(), "new").otherwise("known"))
+    filled = fit_median_fill(rows.filter(F.col("split") == "known"), NUMERIC_FEATURES).transform(rows)
+    pred = knn_predictions(standardized(filled, ("known",)), k, candidate_splits=("known",), query_splits=("new",))
+    new = clean.filter(F.col("mpg").isNull()).select("record_id", "car_name")
+    scored = new.join(pred.select("record_id", F.col("y_pred").alias("pred_mpg")), "record_id", "left")
+    return results(spark, "fuel").write(scored, "predicted_mpg")
+
 
 # ---------------------------------------------------------------- least squares
 

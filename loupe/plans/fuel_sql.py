@@ -208,3 +208,24 @@ SELECT 'KNN (k=5)' AS model, CAST(n AS BIGINT) AS n_test, round(mse, 4) AS mse,
        round(CASE WHEN v = 0 THEN (CASE WHEN mse = 0 THEN 1.0 ELSE 0.0 END) ELSE 1 - mse / v END, 4) AS r2
 FROM agg
 """
+
+_FILLED = ",\n    ".join(
+    f"coalesce(CAST({c} AS DOUBLE), (SELECT median(CAST({c} AS DOUBLE)) FROM clean WHERE mpg IS NOT NULL)) AS {c}"
+    for c in ["cylinders", "displacement", "horsepower", "weight", "acceleration", "model_year"]
+)
+
+PREDICT_MISSING_MPG_SQL = "WITH" + _CLEAN_CTE + """,
+prepared AS (
+  SELECT record_id, CASE WHEN mpg IS NULL THEN 'new' ELSE 'known' END AS split, mpg,
+    """ + _FILLED + """,
+    coalesce((origin = 2)::INT, 0) AS origin_2, coalesce((origin = 3)::INT, 0) AS origin_3
+  FROM clean
+)""" + _standardized_cte("split = 'known'") + """,
+ranked AS (
+  SELECT q.record_id, c.mpg, row_number() OVER (PARTITION BY q.record_id ORDER BY sqrt(""" + _DIST + """), c.record_id) AS rank
+  FROM std q, std c WHERE q.split = 'new' AND c.split = 'known'
+)
+SELECT n.record_id, n.car_name, p.pred_mpg
+FROM clean n LEFT JOIN (SELECT record_id, avg(mpg) AS pred_mpg FROM ranked WHERE rank <= 5 GROUP BY record_id) p USING (record_id)
+WHERE n.mpg IS NULL
+"""

@@ -24,6 +24,7 @@ CASES = [
     (fuel.knn_join_query, Q.KNN_JOIN_SQL, ["query_id", "rank"]),
     (fuel.knn_regression, Q.KNN_REGRESSION_SQL, ["record_id"]),
     (fuel.knn_fuel_holdout, Q.KNN_FUEL_HOLDOUT_SQL, ["model"]),
+    (fuel.predict_missing_mpg, Q.PREDICT_MISSING_MPG_SQL, ["record_id"]),
 ]
 
 
@@ -36,3 +37,10 @@ def test_matches_sql(spark, request, which, job, sql, key):
 
 def test_prefix_means(spark, sf0001):
     assert_matches(fuel.knn_prefix_means_query(spark, sf0001), Q.KNN_PREFIX_MEANS_SQL, sf0001, ["record_id", "k"])
+
+
+def test_no_vehicle_to_learn_from_gives_null(spark, sf0001, tmp_path):
+    cars = spark.read.parquet(f"{sf0001}/car_specs.parquet").filter("mpg is null")
+    cars.write.parquet(str(tmp_path / "car_specs.parquet"))
+    got = fuel.predict_missing_mpg(spark, str(tmp_path)).collect()
+    assert len(got) == cars.select("record_id").distinct().count() and all(r.pred_mpg is None for r in got)
