@@ -34,6 +34,17 @@ class Rule:
     flags: int = 0
 
 
+# A header with its key: up to the END line, if a run of key characters and no other header line lies between,
+# else through the key lines, be they broken by line ends, blanks or written-out escapes.
+PRIVATE_KEY = r"""
+-----BEGIN\x20[A-Z\x20]*PRIVATE\x20KEY-----
+(?: (?> (?: (?!-----) (?! [A-Za-z0-9+/=\\]{24} ) [\s\S] )*+ ) [A-Za-z0-9+/=\\]{24}
+    [^-]*+ (?: -(?!----) [^-]*+ )*+ -----END\x20[A-Z\x20]*PRIVATE\x20KEY-----
+  | (?: \s+ [A-Za-z][A-Za-z0-9-]*+ :\x20 [^\n]*+ )*+
+    (?: [\s"',>]*+ [A-Za-z0-9+/=\\]{24,}+ | \r?\n [\x20\t>]*+ [A-Za-z0-9+/=]++ (?= [\x20\t\r]*+ (?: \n | \Z ) ) )++
+)?
+"""
+
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          8, 2, re.IGNORECASE | re.ASCII),
@@ -41,7 +52,7 @@ RULES = (
     Rule("hex", r"[0-9a-f]{32,}"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{20,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, flags=re.VERBOSE),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
 BASE_KINDS = ("assign", "access", "hex")
