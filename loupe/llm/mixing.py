@@ -36,12 +36,16 @@ def apportion(df: DataFrame, weight: str, seats: str, group: list[str], tie: str
     )
 
 
-def targets(sources: DataFrame, total: float, most: float) -> DataFrame:
+def targets(sources: DataFrame, total: float | None, most: float) -> DataFrame:
     """Adds ``target``: the share of the mix by weight, at most ``most`` times the source's size.
 
     Sources are ordered by how soon they reach their limit. As long as the next
-    one would exceed it, it gets the limit and the rest is shared anew.
+    one would exceed it, it gets the limit and the rest is shared anew. Without
+    ``total`` the mix is the smallest in which no source falls below its size.
     """
+    if total is None:
+        level = F.max(F.col("source_size") / F.col("weight")).over(Window.partitionBy(F.lit(0)))
+        return sources.withColumn("target", F.least(F.round(level * F.col("weight")), F.col("source_size") * most).cast("double"))
     order = Window.partitionBy(F.lit(0)).orderBy(F.col("source_size") * most / F.col("weight"), "source_key")
     before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
     cap = F.col("source_size") * most
@@ -56,13 +60,14 @@ def targets(sources: DataFrame, total: float, most: float) -> DataFrame:
 
 def mix_sources(
     docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", source_col: str = "source", size_col: str = "size",
-    total: float = 1.0, most: int = 3, block: int = 32, seed: int = 42, shards: int | None = None,
+    total: float | None = 1.0, most: int = 3, block: int = 32, seed: int = 42, shards: int | None = None,
 ) -> DataFrame:
     """One row per document: id, ``size``, ``source_size``, ``target`` and ``taken``.
 
     ``weights`` holds ``source`` (null allowed) and a positive ``weight``. The
-    mix is ``total`` times the summed sizes; a source gives at most ``most``
-    times its own, what it cannot give goes to the others by weight. ``taken``
+    mix is ``total`` times the summed sizes, or without it the smallest in which
+    no source falls below its size; a source gives at most ``most`` times its
+    own, what it cannot give goes to the others by weight. ``taken``
     counts a document's tokens in the mix with repeats, never above ``most``
     times its size. ``block`` is the size of a block, ``shards`` the number of
     shards per source (default: the session's shuffle partitions). Only ids,
