@@ -7,7 +7,7 @@ shard the blocks are laid along the documents in a seeded order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loupe.session import cut_lineage
@@ -58,6 +58,42 @@ def targets(sources: DataFrame, total: float | None, most: float) -> DataFrame:
         "target", F.coalesce(shared * F.col("weight"), cap).cast("double")).drop("_free")
 
 
+def source_key(name: str) -> Column:
+    """Sources as strings that are never null; null comes last."""
+    return F.coalesce(F.concat(F.lit("="), F.col(name)), F.lit("~"))
+
+
+def whole_documents(
+    docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", source_col: str = "source", size_col: str = "size",
+    total: float | None = None, most: int = 3, seed: int = 42, shards: int | None = None,
+) -> DataFrame:
+    """One row per document: id and ``uses``, how often the mix holds the whole document.
+
+    Targets are those of ``mix_sources``. A source's documents lie in the order
+    of a hash of their ids; the first of them get one use more than the others,
+    up to the document that is nearest to the target. Shards are ranges of the
+    hash with running totals over all of them, so their number does not change
+    the mix. A source without tokens keeps each document once.
+    """
+    shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.shiftright("_hash", 33) + (1 << 30)  # 0 to 2^31 - 1, in the order of the hash
+    sized = docs.select(
+        F.col(id_col).alias("_id"), source_key(source_col).alias("source_key"), F.col(size_col).cast("bigint").alias("size"),
+        F.xxhash64(F.col(id_col), F.lit(seed)).alias("_hash"),
+    ).withColumn("shard", F.shiftright(place * shards, 31).cast("int")).transform(cut_lineage)
+    by_shard = sized.groupBy("source_key", "shard").agg(F.sum("size").alias("shard_size"))
+    sources = by_shard.groupBy("source_key").agg(F.sum("shard_size").alias("source_size"))
+    sources = targets(sources.join(weights.select(source_key("source").alias("source_key"), "weight"), "source_key"), total, most)
+    before = Window.partitionBy("source_key").orderBy("shard")
+    offsets = by_shard.withColumn("_before", F.sum("shard_size").over(before) - F.col("shard_size")).join(sources, "source_key")
+    order = Window.partitionBy("source_key", "shard").orderBy("_hash", "_id")
+    placed = sized.withColumn("_start", F.sum("size").over(order) - F.col("size")).join(offsets, ["source_key", "shard"])
+    whole = F.floor(F.col("target") / F.col("source_size"))
+    rest = F.col("target") - whole * F.col("source_size")
+    more = (2 * (F.col("_before") + F.col("_start")) + F.col("size") < 2 * rest).cast("int")
+    return placed.select(F.col("_id").alias(id_col), F.when(F.col("source_size") > 0, whole + more).otherwise(1).cast("int").alias("uses"))
+
+
 def mix_sources(
     docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", source_col: str = "source", size_col: str = "size",
     total: float | None = 1.0, most: int = 3, block: int = 32, seed: int = 42, shards: int | None = None,
@@ -74,14 +110,13 @@ def mix_sources(
     sources and sizes are shuffled; the same rows and seed give the same mix.
     """
     shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("~"))  # null comes last
     sized = docs.select(
-        F.col(id_col).alias("_id"), key(source_col).alias("source_key"), F.col(size_col).cast("bigint").alias("size"),
+        F.col(id_col).alias("_id"), source_key(source_col).alias("source_key"), F.col(size_col).cast("bigint").alias("size"),
         F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(shards)).cast("int").alias("shard"),
     ).transform(cut_lineage)
     by_shard = sized.groupBy("source_key", "shard").agg(F.sum("size").alias("shard_size"))
     sources = by_shard.groupBy("source_key").agg(F.sum("shard_size").alias("source_size"))
-    sources = targets(sources.join(weights.select(key("source").alias("source_key"), "weight"), "source_key"), total, most)
+    sources = targets(sources.join(weights.select(source_key("source").alias("source_key"), "weight"), "source_key"), total, most)
     blocks = F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / block).cast("bigint")
     sources = apportion(sources.withColumn("_blocks", blocks), "target", "_blocks", [], "source_key", "source_blocks")
     full = F.col("target") >= F.col("source_size") * most
