@@ -31,6 +31,16 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
 ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 
+# Characters of an account number by country, without spaces.
+LENGTHS = {country: n for n, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
+OPENING = re.compile(r"[A-Z]{2}[0-9]{2}")
+OF_LENGTH = {n: re.compile(rf"[A-Z0-9](?:\x20?[A-Z0-9]){{{n - 1}}}(?![A-Za-z0-9])") for n in set(LENGTHS.values())}
+
 
 def valid_octet(part: str) -> bool:
     """Up to 255, whatever the number of leading zeros."""
@@ -89,10 +99,24 @@ class Expander:
             self.add("login", at + 3, m.end())
 
     def cue(self, at: int) -> None:
-        """An account number within a few characters after its cue."""
-        for start in range(at + 4, min(at + 10, len(self.text))):
-            if start >= self.taken["account"] and (m := ACCOUNT.match(self.text, start)) and valid_account(m[0]):
-                return self.add("account", start, m.end())
+        """All account numbers from a cue to the end of its line, or of the next one if the cue ends its own."""
+        stop = self.text.find("\n", at + 10)
+        stop = len(self.text) if stop < 0 else stop
+        for m in OPENING.finditer(self.text, max(at + 4, self.taken["account"]), stop):
+            if m.start() >= self.taken["account"] and (end := self.account_end(m.start())):
+                self.add("account", m.start(), end)
+        # Later cues of this line have nothing left to find.
+        self.taken["account"] = max(self.taken["account"], stop)
+
+    def account_end(self, start: int) -> int | None:
+        """Where a valid account number ends: at its country's length, else at the last border of groups that fits."""
+        if length := LENGTHS.get(self.text[start:start + 2]):
+            m = OF_LENGTH[length].match(self.text, start)
+            return m.end() if m and valid_account(m[0]) else None
+        if not (m := ACCOUNT.match(self.text, start)):
+            return None
+        ends = [m.end(), *(i for i in range(m.end() - 1, start, -1) if self.text[i] == " ")]
+        return next((end for end in ends if valid_account(self.text[start:end])), None)
 
 
 def finder():
