@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loupe.llm import (
-    chat, fingerprints, language, mixing, personal_data, pieces, quality, secret_scan, simhash, token_counts,
+    chat, collocations, fingerprints, language, manifest, mixing, packing, personal_data, pieces, quality, secret_scan, simhash,
+    token_counts,
 )
 from loupe.llm.batches import WORD
 from loupe.session import cut_lineage
@@ -136,3 +137,30 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir).select("doc_id", "text", "lang", language.held_out(F.col("doc_id")).alias("held_out"))
     net = language.learn_languages(docs.filter(~F.col("held_out")))
     return language.identify_language(docs, net, keep=["doc_id", "held_out"])
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document goes in sequences of at most 1,024 tokens, and a checksum of its ids."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    pieces = packing.cut_documents(documents(spark, data_dir), f"{vocabulary}.json", f"{vocabulary}.tiktoken", end_id=2, keep=["doc_id"])
+    return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), ["doc_id", "piece"])
+
+
+LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def verify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A manifest of all documents, and whether each one still matches it after a third had their letters lower-cased."""
+    leaf = lambda text: manifest.digest_fields([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, leaf(F.translate("text", LETTERS, LETTERS.lower())))
+    leaves = documents(spark, data_dir).select("doc_id", "lang", leaf(F.col("text")).alias("leaf"), changed.alias("changed"))
+    proved = manifest.build_manifest(leaves, "lang", "doc_id")
+    folded = manifest.fold_proof(F.coalesce("changed", "leaf"), F.col("proof"))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("proof")), 256).alias("proof_sha256"), folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most often."""
+    return collocations.find_collocations(documents(spark, data_dir).select("lang", "text"))
