@@ -2,35 +2,43 @@
 
 The texts lie in a few shards that are scanned in turn, over and over. Words are
 counted from the start. A longer phrase is counted from the shard on that follows
-after both phrases one word shorter have become frequent, and for one full cycle,
-so its count is exact. Phrases of all lengths are thus counted in the same scans,
-and counting ends one cycle after the last phrase has become frequent.
-
-Which phrases are frequent is told by a table of fixed size: for a hash of the
-phrase, the number of the scan since when. Two phrases with one hash only cause
-more phrases to be counted, never a wrong count.
+after both phrases one word shorter have reached the threshold, and for one full
+cycle. Phrases of all lengths are thus counted in the same scans, and scanning
+ends one cycle after the last phrase has reached the threshold.
+
+A phrase that occurs n times in all has at least n / shards occurrences in one of
+the shards. So that share is the threshold within a scan, and no counts have to be
+kept from one scan to the next. The few phrases that reach it are then counted by
+their words in one more pass over all texts, which gives the exact numbers.
+
+Which phrases have reached the threshold is told by a table of fixed size: for a
+hash of the phrase, the number of the scan since when. Two phrases with one hash
+only cause more phrases to be counted, never a wrong count. The table should have
+more slots than there are frequent phrases.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loupe.llm.batches import slices
 from loupe.session import cut_lineage, scratch
 
 SHARDS = 4
-SLOTS = 1 << 22
+SLOTS = 1 << 24
 LONGEST = 4
 NEVER = 255
 SLICE_BYTES = 8 << 20
-COUNTED = "lang string, n_words int, phrase string, slot int, n bigint"
-NAMES = ["lang", "n_words", "phrase", "slot", "n"]
+# Bits of a phrase's hash that tell phrases apart within a scan.
+KEY_BITS = 40
 # What a byte of UTF-8 text becomes: a small letter, 10 between pieces or a space between words.
 BYTES = np.arange(256, dtype=np.uint8)
 BYTES[ord("A"):ord("Z") + 1] += 32
@@ -67,103 +75,124 @@ def code(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, first
 
 
-def counter(since: np.ndarray, scan: int, shards: int) -> Callable[[pa.Array, pa.Array], Iterator[pa.RecordBatch]]:
-    """A function that counts, in some texts, the phrases that are due in this scan."""
-    import xxhash
+@dataclass
+class Phrases:
+    """The phrases of one length in some texts that may be frequent, by where their parts have become so."""
 
-    slot_of = lambda h: (h >> np.uint64(64 - len(since).bit_length() + 1)).astype(np.int64)
-
-    def count(texts: pa.Array, langs: pa.Array) -> Iterator[pa.RecordBatch]:
-        words, text, piece = words_of(texts)
-        if not len(words):
-            return
-        langs = langs.fill_null("und").dictionary_encode()
-        lang = langs.indices.to_numpy()[text]
-        known = words.dictionary_encode()
-        codes, first = code(known.indices.to_numpy().astype(np.int64) * len(langs.dictionary) + lang)
-        seeds = [xxhash.xxh3_64_intdigest(t.encode()) for t in langs.dictionary.to_pylist()]
-        hashes = np.array([xxhash.xxh3_64_intdigest(t.encode()) for t in known.dictionary.to_pylist()], np.uint64)
-        own = (hashes[known.indices.to_numpy()[first]] ^ np.array(seeds, np.uint64)[lang[first]]) * MIX
-        word_hash = own[codes]
-        # Positions where a phrase of the length at hand starts, its code and hash.
-        at, joined = np.arange(len(words)), word_hash
-        start = np.zeros(len(words), np.uint8)
-        for length in range(1, LONGEST + 1):
-            if length > 1:
-                # Both parts one word shorter have to be frequent, and the piece may not end in between. A part whose
-                # slot was taken earlier by another phrase is ready once it is counted itself.
-                ready = np.full(len(words) + 1, NEVER, np.uint8)
-                ready[at] = np.maximum(since[slot_of(joined)], start)
-                begin = np.maximum(ready[at], ready[at + 1])
-                keep = (begin < NEVER) & (at + length <= len(words))
-                keep[keep] = piece[at[keep]] == piece[at[keep] + length - 1]
-                codes_at = np.zeros(len(words), np.int64)
-                codes_at[at] = codes
-                at, start = at[keep], begin[keep]
-                joined = (joined[keep] ^ (joined[keep] >> np.uint64(29))) * MIX + word_hash[at + length - 1]
-                codes, first = code(codes_at[at] * len(words) + codes_at[at + 1])
-            due = (start <= scan) & (scan < start.astype(int) + shards)
-            n = np.bincount(codes[due], minlength=len(first))
-            some = np.flatnonzero(n)
-            if len(some):
-                places = at[first[some]]
-                parts = [words.take(pa.array(places + i)) for i in range(length)]
-                yield pa.record_batch([
-                    langs.dictionary.take(pa.array(lang[places])), pa.array(np.full(len(some), length, np.int32)),
-                    pc.binary_join_element_wise(*parts, " "), pa.array(slot_of(joined[first[some]]).astype(np.int32)), pa.array(n[some])], NAMES)
+    at: np.ndarray      # the first word of each occurrence
+    codes: np.ndarray   # the number of its phrase
+    first: np.ndarray   # for each phrase, the place of an occurrence in ``at``
+    hashes: np.ndarray  # for each occurrence
+    start: np.ndarray   # the scan from which on it counts
 
-    return count
 
+def grow_phrases(words: pa.Array, lang: np.ndarray, lang_names: list[str], piece: np.ndarray, since: np.ndarray) -> Iterator[Phrases]:
+    """The phrases of one word, then of two, up to ``LONGEST``."""
+    import xxhash
 
-def scan_shard(texts: DataFrame, since: np.ndarray, scan: int, shards: int) -> DataFrame:
-    """Counts of the phrases due in a scan of one shard (``lang``, ``text``)."""
-    table = texts.sparkSession.sparkContext.broadcast(since)
+    digest = lambda names: np.array([xxhash.xxh3_64_intdigest(name.encode()) for name in names], np.uint64)
+    known, n = words.dictionary_encode(), len(words)
+    indices = known.indices.to_numpy()
+    codes, first = code(indices.astype(np.int64) * len(lang_names) + lang)
+    word_hash = ((digest(known.dictionary.to_pylist())[indices[first]] ^ digest(lang_names)[lang[first]]) * MIX)[codes]
+    now = Phrases(np.arange(n), codes, first, word_hash, np.zeros(n, np.uint8))
+    yield now
+    for length in range(2, LONGEST + 1):
+        # Both parts one word shorter have to be frequent, and the piece may not end in between. A part whose slot
+        # was taken earlier by another phrase is ready once it is counted itself.
+        ready, codes_at = np.full(n + 1, NEVER, np.uint8), np.zeros(n, np.int64)
+        ready[now.at] = np.maximum(since[slot_of(now.hashes, since)], now.start)
+        codes_at[now.at] = now.codes
+        start = np.maximum(ready[now.at], ready[now.at + 1])
+        keep = start < NEVER
+        keep[keep] = piece[now.at[keep]] == piece[np.minimum(now.at[keep] + length - 1, n - 1)]
+        keep &= now.at + length <= n
+        at, hashes = now.at[keep], now.hashes[keep]
+        codes, first = code(codes_at[at] * n + codes_at[at + 1])
+        now = Phrases(at, codes, first, (hashes ^ (hashes >> np.uint64(29))) * MIX + word_hash[at + length - 1], start[keep])
+        yield now
+
+
+def slot_of(hashes: np.ndarray, since: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(65 - len(since).bit_length())).astype(np.int64)
+
+
+def map_texts(texts: DataFrame, since: np.ndarray, count: Callable, schema: str) -> DataFrame:
+    """Runs ``count(since, words, lang, lang names, piece)`` on the words of bounded slices of ``lang`` and ``text``."""
+    packed = texts.sparkSession.sparkContext.broadcast(zlib.compress(since, 1))  # mostly one value
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = counter(table.value, scan, shards)
+        table = np.frombuffer(zlib.decompress(packed.value), np.uint8)
         for batch in batches:
-            for part in slices(batch, 1, SLICE_BYTES):
-                yield from count(part.column(1), part.column(0).cast(pa.string()))
+            for some in slices(batch, 1, SLICE_BYTES):
+                words, text, piece = words_of(some.column(1))
+                if len(words):
+                    langs = some.column(0).cast(pa.string()).dictionary_encode()
+                    yield from count(table, words, langs.indices.to_numpy()[text], langs.dictionary.to_pylist(), piece)
+
+    return texts.select("lang", "text").mapInArrow(run, schema)
 
-    found = texts.select("lang", "text").mapInArrow(run, COUNTED)
-    return found.groupBy("lang", "n_words", "phrase").agg(F.first("slot").alias("slot"), F.sum("n").alias("n"))
 
+def scan_shard(texts: DataFrame, since: np.ndarray, scan: int, shards: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of the phrases due in this scan that occur ``least`` times in the shard: those of the longest ones, and others."""
 
-def frequent_slots(counts: DataFrame, least: int, slots: int) -> np.ndarray:
-    """Whether each slot holds a phrase counted ``least`` times; bitmaps of fixed size come to the driver."""
-    slot = F.col("slot").cast("bigint")
-    often = counts.groupBy("lang", "phrase").agg(F.first("slot").alias("slot"), F.sum("n").alias("n")).filter(F.col("n") >= least)
-    maps = often.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    found = np.zeros(slots + (1 << 15), bool)
-    for bucket, bits in maps.collect():
+    def count(since, *found) -> Iterator[pa.RecordBatch]:
+        for length, p in enumerate(grow_phrases(*found, since), 1):
+            n = np.bincount(p.codes[scan < p.start.astype(int) + shards], minlength=len(p.first))
+            some = np.flatnonzero(n)
+            keys = (p.hashes[p.first[some]] >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+            yield pa.record_batch([keys, np.full(len(some), length == LONGEST), n[some]], ["key", "longest", "n"])
+
+    counts = map_texts(texts, since, count, "key bigint, longest boolean, n bigint").groupBy("key", "longest").agg(F.sum("n").alias("n"))
+    slot = F.shiftright("key", KEY_BITS + 1 - len(since).bit_length())
+    maps = counts.filter(F.col("n") >= least).groupBy("longest", F.bitmap_bucket_number(slot).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    found = np.zeros((2, len(since) + (1 << 15)), bool)
+    for longest, bucket, bits in maps.collect():
         # Bucket b holds the numbers from (b - 1) * 2 ** 15 + 1 on, bucket 0 the number 0 alone.
         on = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little"))
-        found[on + ((bucket - 1 << 15) + 1 if bucket else 0)] = True
-    return found[:slots]
+        found[int(longest), on + ((bucket - 1 << 15) + 1 if bucket else 0)] = True
+    return found[1, :len(since)], found[0, :len(since)]
+
+
+def count_by_words(texts: DataFrame, since: np.ndarray) -> DataFrame:
+    """Exact counts of the phrases in ``since``; the row without words has the number of all words of a language."""
+
+    def count(since, words, lang, lang_names, piece) -> Iterator[pa.RecordBatch]:
+        names = ["lang", "n_words", "phrase", "n"]
+        total = np.bincount(lang, minlength=len(lang_names))
+        yield pa.record_batch([pa.array(lang_names), np.zeros(len(total), np.int32), pa.array([""] * len(total)), total], names)
+        for length, p in enumerate(grow_phrases(words, lang, lang_names, piece, since), 1):
+            some = np.flatnonzero(since[slot_of(p.hashes[p.first], since)] < NEVER)
+            places = p.at[p.first[some]]
+            phrase = pc.binary_join_element_wise(*[words.take(pa.array(places + i)) for i in range(length)], " ")
+            spoken = pa.array(lang_names).take(pa.array(lang[places]))
+            yield pa.record_batch([spoken, np.full(len(some), length, np.int32), phrase, np.bincount(p.codes, minlength=len(p.first))[some]], names)
+
+    counted = map_texts(texts, since, count, "lang string, n_words int, phrase string, n bigint")
+    return counted.groupBy("lang", "n_words", "phrase").agg(F.sum("n").alias("n"))
 
 
 def count_phrases(texts: DataFrame, least: int = 30, shards: int = SHARDS, slots: int = SLOTS) -> DataFrame:
-    """Exact counts of all words, and of the phrases of up to four words that occur ``least`` times in a language.
+    """Exact counts of the phrases of up to four words that occur ``least`` times in a language.
 
-    ``texts`` has ``lang`` and ``text``. Returns ``lang``, ``n_words``, ``phrase`` and ``n``.
+    ``texts`` has ``lang``, not null, and ``text``. Returns ``lang``, ``n_words``,
+    ``phrase`` and ``n``; the row with no words counts all words of a language.
+    ``slots`` is a power of two.
     """
-    spark: SparkSession = texts.sparkSession
-    kept = scratch(spark, "collocations")
+    kept = scratch(texts.sparkSession, "collocations")
     sharded = texts.withColumn("shard", F.pmod(F.monotonically_increasing_id(), F.lit(shards)))
     sharded.write.partitionBy("shard").parquet(kept.path("texts"))
-    stored = spark.read.schema("lang string, text string, shard int").parquet(kept.path("texts"))
+    stored = texts.sparkSession.read.schema("lang string, text string, shard int").parquet(kept.path("texts"))
     since = np.full(slots, NEVER, np.uint8)
     scan = last = 0
     while scan < last + shards:
-        shard = stored.filter(F.col("shard") == scan % shards)
-        scan_shard(shard, since, scan, shards).write.parquet(kept.path(f"counts/scan={scan}"))
-        counts = spark.read.schema(COUNTED).parquet(kept.path("counts"))
+        longest, others = scan_shard(stored.filter(F.col("shard") == scan % shards), since, scan, shards, -(-least // shards))
         scan += 1
-        new = frequent_slots(counts.filter(F.col("n_words") < LONGEST), least, slots) & (since == NEVER)
-        if new.any():
-            since[new] = last = scan
-    total = counts.groupBy("lang", "n_words", "phrase").agg(F.sum("n").alias("n"))
-    return total.filter((F.col("n_words") == 1) | (F.col("n") >= least))
+        if (others & (since == NEVER)).any():
+            last = scan
+        since[(longest | others) & (since == NEVER)] = scan
+    return cut_lineage(count_by_words(stored, since).filter((F.col("n_words") == 0) | (F.col("n") >= least)))
 
 
 def part(phrase: Column, first: int | Column, length: int | Column) -> Column:
@@ -191,9 +220,8 @@ def find_collocations(texts: DataFrame, least: int = 30, most: int = 2000, shard
     often. ``n`` counts all words of the language. Repeated rows count as often as
     they come; an empty table gives no rows.
     """
-    counts = cut_lineage(count_phrases(texts.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text"), least, shards, slots))
-    sizes = counts.filter(F.col("n_words") == 1).groupBy("lang").agg(F.sum("n").alias("n"))
-    phrases = counts.filter(F.col("n") >= least)
+    counts = count_phrases(texts.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text"), least, shards, slots)
+    sizes, phrases = counts.filter(F.col("n_words") == 0).select("lang", "n"), counts.filter(F.col("n_words") > 0)
     found = phrases.filter(F.col("n_words") > 1).withColumnRenamed("n", "a")
     # Both parts of a frequent phrase are frequent too, so all of them are there.
     cuts = found.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("n_words") - 1))).withColumns({
