@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 
 from loupe.plans import images
-from loupe.session import source_key, store
+from loupe.session import results, source_key, store
 from loupe.streaming import jobs
 
 
@@ -26,7 +26,7 @@ def expected_reasons(data_dir: str) -> dict:
 
 def test_batch_quarantine(spark, odd):
     images.ingest_image_rows(spark, odd)
-    q = store(spark, "images").read("image_quarantine").collect()
+    q = results(spark, "images").read("image_quarantine").collect()
     assert {r["image_id"]: r["reason"] for r in q} == expected_reasons(odd)
     assert len(q) == len({r["image_id"] for r in q})
 
