@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loupe.operators import images as I
 from loupe.operators import split as S
 from loupe.session import results
+from loupe.sources.image_batches import decode_images, refused_files
 from loupe.sources.tables import read_table
 
 # Default seed and epoch of the seeded image transforms.
@@ -65,6 +66,18 @@ def ingest_image_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.write(valid_images(raw), "image_table")
 
 
+def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploaded batch file once."""
+    return read_table(spark, data_dir, "image_batch_files").dropDuplicates(["file_id"])
+
+
+def load_image_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the images of all usable batch files and a quarantine of the other files; returns the images."""
+    files, out = delivered_files(spark, data_dir), results(spark, "images")
+    out.write(refused_files(files), "refused_files")
+    return out.write(decode_images(files), "batch_images")
+
+
 def union_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the five training batch files appended, repeats kept."""
     raw = raw_images(spark, data_dir)

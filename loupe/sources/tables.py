@@ -78,6 +78,13 @@ MODEL_SCORES = T.StructType([
     T.StructField("scored_at", T.TimestampType(), False),
 ])
 
+IMAGE_BATCH_FILES = T.StructType([
+    T.StructField("file_id", T.LongType(), False),
+    T.StructField("file_name", T.StringType(), False),
+    T.StructField("content", T.BinaryType()),
+    T.StructField("landed_at", T.TimestampType(), False),
+])
+
 SCHEMAS = {
     "car_specs": CAR_SPECS,
     "image_rows": IMAGE_ROWS,
@@ -86,6 +93,7 @@ SCHEMAS = {
     "step_losses": STEP_LOSSES,
     "val_checks": VAL_CHECKS,
     "model_scores": MODEL_SCORES,
+    "image_batch_files": IMAGE_BATCH_FILES,
 }
 
 
