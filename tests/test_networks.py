@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from loupe.operators import neural as N
+from loupe.operators.weight_table import network_params, weight_rows
 from loupe.plans import networks
 
 
@@ -128,3 +130,33 @@ def test_mlp_train_uses_every_row_in_rounds(spark, sf0001, monkeypatch):
     log = networks.mlp_train(spark, sf0001, hidden=8, batches_per_round=1).toPandas()
     n_train = networks.split_normalized(spark, sf0001).filter("split = 'train'").count()
     assert log.rows_seen.iloc[-1] == n_train
+
+
+def test_weight_table_keeps_every_parameter(spark):
+    for trial in (networks.Trial(key="a", net="mlp", hidden=6), networks.Trial(key="b", arch="small")):
+        params = trial.init_params()
+        rng = np.random.default_rng(3)
+        params = {k: rng.standard_normal(v.shape).astype(np.float32) for k, v in params.items()}
+        state = spark.createDataFrame(networks.state_table("x", params, {"t": np.ones(1)}))
+        rows = weight_rows(state, trial.net, networks.read_state)
+        assert rows.count() == rows.select("layer", "part", "unit").distinct().count()
+        got = network_params(rows, trial.param_names())
+        assert got.keys() == params.keys() and all(np.array_equal(got[k], params[k]) for k in params)
+        unit = rows.filter("layer = 'fc2' and part = 'weight' and unit = 4").first()["values"]
+        assert unit == pytest.approx(params["w2" if trial.net == "mlp" else "fc2.w"][:, 4])
+
+
+def test_scoring_loads_trained_weights(spark, sf0001, monkeypatch):
+    """Small networks stand in for the real ones, which only changes the sizes."""
+    monkeypatch.setattr(networks, "NETWORKS", {"mlp": replace(networks.MLP, hidden=20), "cnn": replace(networks.CNN, arch="small", epochs=1)})
+    monkeypatch.setattr(networks, "source_key", lambda folder: "small-networks")
+    table = networks.trained_weights(spark, sf0001)
+    rows = table.groupBy("network", "layer", "part").count().collect()
+    assert len(rows) == 4 + 6 * 2 + 6 * 4 + 4
+    assert all(np.isfinite(r["values"]).all() for r in table.filter("part != 'weight'").collect())
+    monkeypatch.setattr(networks, "train_trials", None)  # no further training
+    scores = {r.image_id: r.scores for r in networks.mlp_score(spark, sf0001).collect()}
+    params = networks.stored_params(spark, sf0001, "mlp")
+    for r in networks.normalized_images(spark, sf0001).collect():
+        hidden = np.maximum(np.array(r.image, np.float32) @ params["w1"] + params["b1"], 0)
+        assert scores[r.image_id] == pytest.approx(hidden @ params["w2"] + params["b2"], rel=1e-3, abs=1e-4)
