@@ -104,9 +104,9 @@ def select_best(spark: SparkSession, data_dir: str) -> DataFrame:
     return coarse_winners(best_per_trial(val_checks(spark, data_dir)), trials(spark, data_dir))
 
 
-def ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    best = best_per_trial(val_checks(spark, data_dir))
-    runs = best.join(trials(spark, data_dir).filter(F.col("stage") == "ablation"), "trial_id")
+def ablation_df(settings: DataFrame, best: DataFrame) -> DataFrame:
+    """Accuracy with and without batch norm for each study that has runs of both kinds."""
+    runs = best.join(settings.filter(F.col("stage") == "ablation"), "trial_id")
     pick = runs.groupBy("study_id", "use_bn").agg(F.min_by("best_val_pct", "trial_id").alias("pct"))
     wide = pick.groupBy("study_id").agg(
         F.max(F.when(F.col("use_bn"), F.col("pct"))).alias("bn_on_pct"),
@@ -118,6 +118,10 @@ def ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ablation_df(trials(spark, data_dir), best_per_trial(val_checks(spark, data_dir)))
+
+
 def fine_grid_df(winners: DataFrame) -> DataFrame:
     """Five settings around each winner: lr x 1.5, 1, 0.7; dropout 0.2, 0.4."""
     grid = F.array(*[
