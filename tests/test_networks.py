@@ -8,6 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from loupe.functions.hashing import keyed_hash
 from loupe.operators import neural as N
 from loupe.operators.weight_table import network_params, weight_rows
 from loupe.plans import networks
@@ -160,3 +161,26 @@ def test_scoring_loads_trained_weights(spark, sf0001, monkeypatch):
     for r in networks.normalized_images(spark, sf0001).collect():
         hidden = np.maximum(np.array(r.image, np.float32) @ params["w1"] + params["b1"], 0)
         assert scores[r.image_id] == pytest.approx(hidden @ params["w2"] + params["b2"], rel=1e-3, abs=1e-4)
+
+
+def test_baselines_are_checked_within_the_epoch(spark, sf001):
+    """The same steps in NumPy, batch by batch, for small networks with a check every second batch."""
+    small = [replace(t, hidden=12) for t in networks.BASELINES]
+    log = {(r.network, r.iteration): r for r in networks.mlp_baseline_report(spark, sf001, small, check_every=2).collect()}
+    rows = networks.split_normalized(spark, sf001).withColumn("h", keyed_hash("0:1:", "image_id")).orderBy("h", "image_id").toPandas()
+    train, val = rows[rows.split == "train"], rows[rows.split == "validation"]
+    x, y, vx = np.stack(train.image).astype(np.float32), train.label.to_numpy(), np.stack(val.image).astype(np.float32)
+    n = math.ceil(len(x) / 64)
+    assert {i for _, i in log} == {*range(0, n, 2), n - 1} and len(log) == 3 * len({i for _, i in log})
+    for t in small:
+        params, opt = t.init_params(), {}
+        assert (t.key == "bare") == ("b1" not in params)
+        for i in range(n):
+            scores, cache = N.mlp_forward(params, x[64 * i:64 * i + 64])
+            loss, d = N.softmax_cross_entropy(scores, y[64 * i:64 * i + 64])
+            N.optimizer_step(params, N.mlp_backward(params, cache, d), opt, t.opt, t.lr, t.wd)
+            if (t.key, i) in log:
+                r = log[t.key, i]
+                right = (N.mlp_forward(params, vx)[0].argmax(axis=1) == val.label).sum()
+                assert r.loss == pytest.approx(loss, rel=1e-3) and r.total == len(val) and abs(r.correct - right) <= 1
+                assert r.val_pct == pytest.approx(100 * r.correct / r.total, abs=0.006)
