@@ -8,7 +8,6 @@ text.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +20,6 @@ from loupe.llm.batches import add_from_text
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -134,7 +132,7 @@ def identify_language(docs: DataFrame, net: Network | None, text_col: str = "tex
     """
     def predict(column: pa.Array) -> list:
         texts = column.fill_null("").to_pylist()
-        known = [i for i, t in enumerate(texts) if net and LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if net and any(map(str.isalpha, t))]
         languages, scores = ["und"] * len(texts), [0.0] * len(texts)
         if known:
             windows, rows = to_windows([texts[i].encode() for i in known])
