@@ -32,11 +32,13 @@ from pyspark.sql import functions as F
 from loupe.llm.batches import slices
 from loupe.session import cut_lineage, scratch
 
-SHARDS = 4
+SHARDS = 3
+# The last pass joins so many tasks into one: its few phrases come up again and again, so longer tasks shuffle less.
+JOINED_TASKS = 4
 SLOTS = 1 << 24
 LONGEST = 4
 NEVER = 255
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 # Bits of a phrase's hash that tell phrases apart within a scan.
 KEY_BITS = 40
 # What a byte of UTF-8 text becomes: a small letter, 10 between pieces or a space between words.
@@ -169,7 +171,8 @@ def count_by_words(texts: DataFrame, since: np.ndarray) -> DataFrame:
             spoken = pa.array(lang_names).take(pa.array(lang[places]))
             yield pa.record_batch([spoken, np.full(len(some), length, np.int32), phrase, np.bincount(p.codes, minlength=len(p.first))[some]], names)
 
-    counted = map_texts(texts, since, count, "lang string, n_words int, phrase string, n bigint")
+    fewer = texts.coalesce(max(1, texts.rdd.getNumPartitions() // JOINED_TASKS))
+    counted = map_texts(fewer, since, count, "lang string, n_words int, phrase string, n bigint")
     return counted.groupBy("lang", "n_words", "phrase").agg(F.sum("n").alias("n"))
 
 
