@@ -66,6 +66,33 @@ def study_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return results(spark, "runs").write(study_report_df(runs.trials(spark, data_dir), scored_checks(spark, data_dir)), "study_report")
 
 
+def audit_runs(settings: DataFrame, losses: DataFrame, checks: DataFrame) -> DataFrame:
+    """One row per run found in any of the tables: what it logged, what is missing, and how it ended.
+
+    ``losses`` and ``checks`` hold each batch and each epoch once.
+    """
+    broken = F.isnan("loss") | (F.abs("loss") == float("inf"))
+    logged = losses.groupBy("trial_id").agg(
+        F.count_distinct("epoch").alias("logged"), F.max("epoch").alias("last_logged"), F.count_if(F.col("loss").isNull()).alias("null_losses"),
+        (F.max("epoch").cast("bigint") * (F.max("batch") + 1) - F.count_if(F.col("epoch") > 0)).alias("missing_batches"),
+        F.min(F.when(broken, F.col("epoch"))).alias("bad_epoch"))
+    checked = checks.groupBy("trial_id").agg(F.count_distinct("epoch").alias("checked"), F.max("epoch").alias("last_checked"))
+    planned = settings.select("trial_id", "study_id", "stage", F.col("epochs").alias("planned"))
+    found = planned.join(logged, "trial_id", "full").join(checked, "trial_id", "full").withColumn("last_epoch", F.greatest("last_logged", "last_checked"))
+    status = (
+        F.when(F.col("study_id").isNull(), "unknown").when(F.col("last_epoch").isNull(), "not started")
+        .when(F.col("bad_epoch").isNotNull(), "diverged").when(F.col("last_epoch") < F.col("planned"), "stopped").otherwise("complete"))
+    count = lambda name, kind: F.coalesce(name, F.lit(0)).cast(kind).alias(name)
+    return found.select(
+        "trial_id", "study_id", "stage", "planned", count("logged", "int"), count("checked", "int"), "last_epoch", count("null_losses", "bigint"),
+        count("missing_batches", "bigint"), "bad_epoch", status.alias("status"))
+
+
+def audit_search_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which training runs finished, stopped early, diverged or lost log rows."""
+    return audit_runs(runs.trials(spark, data_dir), runs.step_losses(spark, data_dir), runs.val_checks(spark, data_dir))
+
+
 def publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the main result tables side by side and returns how many rows a reader finds in each.
 

@@ -7,6 +7,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from loupe.plans import runs, studies
 from loupe.session import results
@@ -92,3 +93,33 @@ def test_published_tables_are_replaced_in_full(spark, odd, sf0001):
     ids = lambda name: {r.image_id for r in tables.read(name).select("image_id").collect()}
     assert not ids("images") & ids("refused_images")
     assert counts[0]["study_report"] == runs.trials(spark, sf0001).select("study_id").distinct().count()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_audit_matches_a_loop_over_runs(spark, request, which):
+    folder = request.getfixturevalue(which)
+    settings, losses, checks = ([r.asDict() for r in f(spark, folder).collect()] for f in (runs.trials, runs.step_losses, runs.val_checks))
+    # Made up: runs that stand in one table only, with a gap and a loss that is no number.
+    new = [{"trial_id": -1, "epoch": 2, "batch": b, "loss": x} for b, x in ((0, 1.0), (2, math.inf))]
+    losses += new
+    settings.append(settings[0] | {"trial_id": -2})
+    by = {name: defaultdict(dict) for name in ("losses", "checks")}
+    for r in losses:
+        by["losses"][r["trial_id"]][r["epoch"], r["batch"]] = r["loss"]
+    for r in checks:
+        by["checks"][r["trial_id"]][r["epoch"]] = r
+    plans, expected = {s["trial_id"]: s for s in settings}, {}
+    for t in plans.keys() | by["losses"].keys() | by["checks"].keys():
+        s, own, seen = plans.get(t), by["losses"][t], by["checks"][t]
+        epochs = {e for e, _ in own}
+        last = max(epochs | seen.keys(), default=None)
+        gaps = sum((e, b) not in own for e in range(1, max(epochs, default=0) + 1) for b in range(max((b for _, b in own), default=-1) + 1))
+        bad = min((e for (e, _), x in own.items() if x is not None and not math.isfinite(x)), default=None)
+        status = "unknown" if not s else "not started" if last is None else "diverged" if bad else "stopped" if last < s["epochs"] else "complete"
+        expected[t] = (s and s["study_id"], s and s["stage"], s and s["epochs"], len(epochs), len(seen), last, sum(x is None for x in own.values()), gaps, bad, status)
+    made_up = spark.createDataFrame(new, "trial_id long, epoch int, batch int, loss double")
+    more = runs.trials(spark, folder).filter(f"trial_id = {settings[0]['trial_id']}").withColumn("trial_id", F.lit(-2).cast("long"))
+    got = studies.audit_runs(
+        runs.trials(spark, folder).unionByName(more), runs.step_losses(spark, folder).unionByName(made_up, allowMissingColumns=True),
+        runs.val_checks(spark, folder)).collect()
+    assert {r[0]: tuple(r)[1:] for r in got} == expected and len(got) == len(expected)
