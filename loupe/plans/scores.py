@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loupe.operators import metrics as M
+from loupe.operators.images import N_CLASSES
 from loupe.plans import images as IP
 from loupe.sources.tables import read_table
 
@@ -49,3 +53,27 @@ def align_columns(spark: SparkSession, data_dir: str, models: list[str] = STORED
     """Each model's score vector side by side per image (full outer alignment)."""
     s = stored_scores(spark, data_dir).filter(F.col("model").isin(*models))
     return s.groupBy("image_id").pivot("model", models).agg(F.first("scores")).select("image_id", *models)
+
+
+def class_probabilities(scores: Column) -> Column:
+    """Shares of the classes by the exponentials of their scores, without overflow."""
+    wide = F.transform(scores, lambda v: v.cast("double"))
+    powers = F.transform(wide, lambda v: F.exp(v - F.array_max(wide)))
+    return F.transform(powers, lambda p: p / F.aggregate(powers, F.lit(0.0), lambda total, x: total + x))
+
+
+def ensemble_report(spark: SparkSession, data_dir: str, models: list[str] = STORED_MODELS) -> DataFrame:
+    """Accuracy per role of every combination of the models, by the mean of their class probabilities.
+
+    Only images that all models have scored in full count, so combinations can be compared.
+    """
+    full = (F.size("scores") == N_CLASSES) & F.forall("scores", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    rows = labelled_scores(spark, data_dir).filter(F.col("model").isin(*models) & full)
+    of = lambda m: F.max(F.when(F.col("model") == m, F.col("scores"))).alias(m)
+    wide = rows.groupBy("image_id", "label", "role").agg(*map(of, models)).dropna(subset=models)
+    wide = wide.select("label", "role", *[class_probabilities(F.col(m)).alias(m) for m in models])
+    groups = [g for n in range(1, len(models) + 1) for g in combinations(sorted(models), n)]
+    # The sum has its largest value where the mean has it.
+    total = lambda g: reduce(lambda a, b: F.zip_with(a, b, lambda x, y: x + y), map(F.col, g))
+    tried = F.array(*[F.struct(F.lit("+".join(g)).alias("models"), M.predict_class(total(g)).alias("pred")) for g in groups])
+    return M.accuracy(wide.select("label", "role", F.inline(tried)), ["models", "role"]).select("models", "role", "correct", "total", "acc")
