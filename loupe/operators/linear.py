@@ -80,11 +80,6 @@ class Moments:
     def p(self) -> int:
         return len(self.mean) - 1
 
-    def leading(self, p: int) -> "Moments":
-        """Moments of the first ``p`` design columns and y."""
-        idx = np.r_[np.arange(p), self.p]
-        return Moments(self.n, self.mean[idx], self.cross[np.ix_(idx, idx)])
-
 
 def _merge(n_a, m_a, c_a, n_b, m_b, c_b):
     n = n_a + n_b

@@ -26,6 +26,7 @@ from loupe.operators import split as S
 from loupe.operators.features import OneHotModel, fit_median_fill, fit_one_hot, fit_scaler
 from loupe.operators.metrics import regression_metrics
 from loupe.operators.neighbors import knn_join
+from loupe.operators.triangular import fit_polynomials as fit_terms
 from loupe.session import scratch, results
 from loupe.sources.tables import read_table
 
@@ -258,14 +259,9 @@ def linear_predictions(vec: DataFrame, fit: L.LinearFit) -> DataFrame:
 def fit_polynomials(vec: DataFrame, degrees: list[int], fit_splits: tuple[str, ...] = ("train",)) -> dict:
     """Least squares on standardised polynomial terms, one fit per degree.
 
-    Terms are ordered by degree, so every lower degree's design is a leading
-    block of the top degree's: one pass of moments serves all degrees.
+    Terms are ordered by degree, so one pass over the rows serves all degrees.
     """
-    top = max(degrees)
-    mom = L.moments(vec.filter(F.col("split").isin(*fit_splits)), "x", "mpg", degree=top)[""]
-    return {
-        d: L.fit_least_squares(mom.leading(polynomial_width(8, d)), standardize_terms=True) for d in degrees
-    }
+    return fit_terms(vec.filter(F.col("split").isin(*fit_splits)), "x", "mpg", degrees)
 
 
 def polynomial_predictions(vec: DataFrame, fits: dict) -> DataFrame:

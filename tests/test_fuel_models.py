@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from loupe.operators import triangular
 from loupe.operators.features import polynomial_index_tuples
 from loupe.operators.linear import expand_polynomial
 from loupe.plans import fuel
@@ -48,6 +49,44 @@ def test_polynomial_degree2_matches_lstsq(spark, sf0001, std_rows):
     np.testing.assert_allclose(got["y_pred"].to_numpy(), expected, rtol=1e-6, atol=1e-6)
 
 
+def test_degree_sweep_matches_lstsq(spark, sf0001, std_rows):
+    """High degrees have more terms than rows: the fit passes through every training row."""
+    got = {r.degree: r for r in fuel.sweep_poly_degree(spark, sf0001).collect()}
+    x, y = _design(std_rows)
+    train, val = (std_rows.split == s for s in ("train", "validation"))
+    assert [got[d].n_terms for d in range(1, 8)] == [8, 44, 164, 494, 1286, 3002, 6434]
+    for degree in range(1, 6):
+        terms = expand_polynomial(x, degree)
+        m, s = terms[train].mean(axis=0), terms[train].std(axis=0)
+        z = (terms - m) / np.where(s > 0, s, 1)
+        w = np.linalg.lstsq(z[train], y[train] - y[train].mean(), rcond=None)[0]
+        error = z @ w + y[train].mean() - y
+        r = got[degree]
+        assert r.train_rmse == pytest.approx(np.sqrt(np.mean(error[train] ** 2)), abs=2e-4)
+        assert r.val_rmse == pytest.approx(np.sqrt(np.mean(error[val] ** 2)), rel=1e-3)
+        assert r.val_r2 == pytest.approx(1 - np.mean(error[val] ** 2) / y[val].var(), rel=2e-3)
+        assert r.gap == pytest.approx(r.val_rmse - r.train_rmse, abs=1e-4)
+
+
+def test_triangular_factors_merge(spark):
+    """Many partitions, some of them empty, a constant and a repeated feature."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(900, 3))
+    x = np.column_stack([x[:, 0], x[:, 1] + 1000, np.full(900, 0.1), x[:, 0]])
+    y = 2 * x[:, 0] - x[:, 1] ** 2 / 1000 + rng.normal(size=900)
+    rows = spark.createDataFrame([(a.tolist(), float(b)) for a, b in zip(x, y)], "x array<double>, y double")
+    spread = rows.repartition(70).unionByName(rows.limit(0).repartition(5))
+    fits = triangular.fit_polynomials(spread, "x", "y", [1, 2])
+    for degree, fit in fits.items():
+        terms = expand_polynomial(x, degree)
+        s = terms.std(axis=0)
+        z = (terms - terms.mean(axis=0)) / np.where(s > 1e-9, s, np.inf)
+        w = np.linalg.lstsq(z, y - y.mean(), rcond=1e-11)[0]
+        np.testing.assert_allclose(fit.predict_numpy(terms), z @ w + y.mean(), atol=1e-5)
+    assert fits[1].coef[0] == pytest.approx(fits[1].coef[3]) and fits[1].coef[2] == 0
+    assert triangular.fit_polynomials(rows.limit(0), "x", "y", [1]) == {}
+
+
 def test_polynomial_terms_order():
     x = np.array([[2.0, 3.0, 5.0]])
     t = expand_polynomial(x, 3)
