@@ -11,12 +11,11 @@ included) and scores the test rows once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +23,7 @@ from pyspark.sql import types as T
 from loupe.operators import classify as K
 from loupe.operators import images as I
 from loupe.operators import split as S
-from loupe.operators.linear import moments
+from loupe.operators.byte_moments import byte_matrix, byte_moments
 from loupe.operators.metrics import confusion_matrix as metric_confusion
 from loupe.operators.neighbors import knn_join
 from loupe.plans import images as IP
@@ -38,16 +37,13 @@ FAMILIES = ["logreg", "svm", "knn"]
 
 
 @dataclass(frozen=True)
-class PositionScaler:
-    mean: np.ndarray
-    scale: np.ndarray  # population deviation + EPS
-
+class Reduction:
+    """Standardises byte vectors and projects them onto the components."""
 
-@dataclass(frozen=True)
-class PcaModel:
-    mean: np.ndarray          # mean of the standardised training vectors
+    mean: np.ndarray
+    scale: np.ndarray         # population deviation + EPS
     components: np.ndarray    # d x k, unit columns by descending eigenvalue
-    eigenvalues: np.ndarray   # all d eigenvalues, descending
+    ratios: np.ndarray        # share of the total variance of each component
 
 
 def split_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,114 +57,75 @@ def split_images(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def byte_vectors(df: DataFrame) -> DataFrame:
-    """Adds ``x``: the pixel bytes as doubles 0..255."""
-    return I.decode_pixels(df, "pixels", "x", 1.0)
-
-
-def fit_position_scaler(train_x: DataFrame) -> PositionScaler:
-    """Per-position mean and population deviation (Summarizer, JVM-side)."""
-    row = train_x.select(
-        Summarizer.metrics("mean", "variance", "count").summary(array_to_vector("x")).alias("s")
-    ).first()["s"]
-    n = row["count"]
-    mean = row["mean"].toArray()
-    var = row["variance"].toArray() * ((n - 1) / n if n > 1 else 0.0)
-    return PositionScaler(mean, np.sqrt(np.maximum(var, 0.0)) + EPS)
-
+def fit_reduction(fit_rows: DataFrame, n_components: int = N_COMPONENTS) -> Reduction:
+    """Scaling and top components from the rows' bytes, in one pass.
 
-def standardized_vectors(df: DataFrame, scaler: PositionScaler) -> DataFrame:
-    """Adds ``z``: (x - m) / (s + 1e-8) per position, as a built-in transform."""
-    m = F.lit([float(v) for v in scaler.mean])
-    s = F.lit([float(v) for v in scaler.scale])
-    return df.withColumn("z", F.transform("x", lambda v, i: (v - F.get(m, i)) / F.get(s, i)))
-
-
-def fit_pca(train_z: DataFrame, n_components: int = N_COMPONENTS) -> PcaModel:
-    """Top components of the population covariance of ``z``.
-
-    The covariance comes from distributed centred moments (a d x d matrix,
-    independent of the row count); the eigensolve runs on the driver. Each
-    component is signed so that its largest-magnitude entry is positive.
+    Standardising divides each covariance by two deviations, so the covariance
+    of the standardised vectors follows without computing them; their means are
+    0. The eigensolve of that matrix, whose size doesn't depend on the rows,
+    runs on the driver. Each component is signed so that its largest-magnitude
+    entry is positive.
     """
-    mom = moments(train_z, "z", None)[""]
-    cov = mom.cross / mom.n
-    lam, vec = np.linalg.eigh(cov)
-    order = np.argsort(-lam, kind="stable")
-    lam, vec = lam[order], vec[:, order]
-    top = vec[:, :n_components].copy()
-    for j in range(top.shape[1]):
-        i = int(np.argmax(np.abs(top[:, j])))
-        if top[i, j] < 0:
-            top[:, j] = -top[:, j]
-    return PcaModel(mom.mean, top, lam)
-
-
-def project(df: DataFrame, scaler: PositionScaler, pca: PcaModel, keep: list[str]) -> DataFrame:
-    """Adds ``features``: standardise the bytes and project, in one Arrow pass."""
-    spark = df.sparkSession
-    params = spark.sparkContext.broadcast((scaler.mean, scaler.scale, pca.mean, pca.components))
-    k = pca.components.shape[1]
-    fields = [f for f in df.schema.fields if f.name in keep]
-    schema = T.StructType(fields + [T.StructField("features", T.ArrayType(T.DoubleType()))])
-    n_bytes = I.IMAGE_BYTES
-
+    found = byte_moments(fit_rows, "pixels", I.IMAGE_BYTES)
+    scale = found.std + EPS
+    covariance = found.covariance / np.outer(scale, scale)
+    values, vectors = np.linalg.eigh(covariance)
+    top = np.argsort(-values, kind="stable")[:n_components]
+    components = vectors[:, top]
+    largest = np.take_along_axis(components, np.abs(components).argmax(axis=0)[None], axis=0)
+    return Reduction(found.mean, scale, components * np.where(largest < 0, -1.0, 1.0), values[top] / np.trace(covariance))
+
+
+def map_bytes(df: DataFrame, keep: list[str], out: str, compute: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``keep`` and ``out``, the rows that ``compute`` makes of the matrix of pixel bytes, in one Arrow pass."""
     def run(batches):
-        m, s, mu, comp = params.value
         for batch in batches:
-            n = batch.num_rows
-            raw = b"".join(batch.column("pixels").to_pylist())
-            x = np.frombuffer(raw, dtype=np.uint8).astype(np.float64).reshape(n, n_bytes)
-            f = (((x - m) / s) - mu) @ comp
-            arr = pa.ListArray.from_arrays(pa.array(np.arange(0, (n + 1) * k, k, dtype=np.int32)), pa.array(f.ravel()))
-            cols = {fl.name: batch.column(fl.name) for fl in fields}
-            cols["features"] = arr
-            yield pa.RecordBatch.from_pydict(cols)
+            found = compute(byte_matrix(batch, "pixels", I.IMAGE_BYTES))
+            ends = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
+            columns = [batch.column(c) for c in keep] + [pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))]
+            yield pa.RecordBatch.from_arrays(columns, names=[*keep, out])
 
+    schema = T.StructType([df.schema[c] for c in keep] + [T.StructField(out, T.ArrayType(T.DoubleType()))])
     return df.select(*keep, "pixels").mapInArrow(run, schema)
 
 
-def reduce(split_df: DataFrame, fit_splits: tuple[str, ...] = ("train",), n_components: int = N_COMPONENTS):
-    """Fits scaler and components on ``fit_splits`` rows; returns (features, scaler, pca)."""
-    fit_rows = byte_vectors(split_df.filter(F.col("split").isin(*fit_splits)).select("pixels"))
-    scaler = fit_position_scaler(fit_rows)
-    pca = fit_pca(standardized_vectors(fit_rows, scaler), n_components)
-    feats = project(split_df, scaler, pca, ["image_id", "label", "split"])
-    return feats, scaler, pca
+def reduce(split_df: DataFrame, fit_splits: tuple[str, ...] = ("train",), n_components: int = N_COMPONENTS) -> DataFrame:
+    """Features of all rows, with scaling and components from the ``fit_splits`` rows."""
+    model = split_df.sparkSession.sparkContext.broadcast(
+        fit_reduction(split_df.filter(F.col("split").isin(*fit_splits)), n_components))
+
+    def project(x: np.ndarray) -> np.ndarray:
+        return ((x - model.value.mean) / model.value.scale) @ model.value.components
+
+    return map_bytes(split_df, ["image_id", "label", "split"], "features", project)
 
 
 def standardize_array(spark: SparkSession, data_dir: str) -> DataFrame:
     sp = split_images(spark, data_dir)
-    x = byte_vectors(sp.select("image_id", "split", "pixels"))
-    scaler = fit_position_scaler(x.filter(F.col("split") == "train"))
-    return standardized_vectors(x, scaler).select("image_id", "split", "z")
+    found = byte_moments(sp.filter(F.col("split") == "train"), "pixels", I.IMAGE_BYTES, covariance=False)
+    mean, scale = found.mean, found.std + EPS
+    return map_bytes(sp, ["image_id", "split"], "z", lambda x: (x - mean) / scale)
 
 
 def pca_project(spark: SparkSession, data_dir: str, n_components: int = N_COMPONENTS) -> DataFrame:
-    feats, _, _ = reduce(split_images(spark, data_dir), n_components=n_components)
-    return feats.select("image_id", "split", "features")
+    return reduce(split_images(spark, data_dir), n_components=n_components).select("image_id", "split", "features")
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str, n_components: int = N_COMPONENTS) -> DataFrame:
-    sp = split_images(spark, data_dir)
-    fit_rows = byte_vectors(sp.filter(F.col("split") == "train").select("pixels"))
-    scaler = fit_position_scaler(fit_rows)
-    pca = fit_pca(standardized_vectors(fit_rows, scaler), n_components)
-    trace = float(pca.eigenvalues.sum())
-    ratios = pca.eigenvalues[:n_components] / trace
+    ratios = fit_reduction(split_images(spark, data_dir).filter(F.col("split") == "train"), n_components).ratios
     rows = [(j, float(r), float(c)) for j, (r, c) in enumerate(zip(ratios, np.cumsum(ratios)))]
     return spark.createDataFrame(rows, "component int, ratio double, cumulative double")
 
 
 def reduced_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reduced features of this call, written once and read back."""
-    feats, _, _ = reduce(split_images(spark, data_dir))
+    feats = reduce(split_images(spark, data_dir))
     return scratch(spark, "images").write(feats, "reduced_features")
 
 
 def reduce_image_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the reduced feature table and returns it."""
-    feats, _, _ = reduce(split_images(spark, data_dir))
+    feats = reduce(split_images(spark, data_dir))
     return results(spark, "images").write(feats, "reduced_features").select("image_id", "label", "split", "features")
 
 
@@ -275,7 +232,7 @@ def pick_family(bests: dict) -> str:
 def refit_and_test(split_df: DataFrame, family: str, param) -> DataFrame:
     """Refit statistics, components and the model on train plus validation; score test."""
     fit_splits = ("train", "validation")
-    feats, _, _ = reduce(split_df, fit_splits)
+    feats = reduce(split_df, fit_splits)
     feats = scratch(split_df.sparkSession, "images").write(feats, "refit_features")
     if family == "logreg":
         pred = logistic_scores(feats, float(param), fit_splits)
@@ -300,7 +257,7 @@ def select_and_refit_df(split_df: DataFrame, curves: dict) -> DataFrame:
 
 def select_and_refit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     split_df = split_images(spark, data_dir)
-    feats, _, _ = reduce(split_df)
+    feats = reduce(split_df)
     feats = scratch(spark, "images").write(feats, "reduced_features")
     curves = {"logreg": sweep_logistic_c_df(feats), "svm": sweep_svm_c_df(feats), "knn": sweep_knn_classification_df(feats)}
     return select_and_refit_df(split_df, curves)
@@ -313,7 +270,7 @@ def image_linear_classifier_report(spark: SparkSession, data_dir: str) -> DataFr
     out.write(IP.quarantine(raw), "image_quarantine")
     table = out.write(IP.valid_images(raw), "image_table")
     split_df = out.write(S.stratified_split(table, "image_id", "label"), "image_splits")
-    feats, _, _ = reduce(split_df)
+    feats = reduce(split_df)
     feats = out.write(feats, "reduced_features")
     curves = {
         "logreg": out.write(sweep_logistic_c_df(feats), "logreg_c_curve"),

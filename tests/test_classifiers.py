@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loupe.operators import classify as K
+from loupe.operators.byte_moments import byte_moments
 from loupe.plans import classifiers as CL
 
 
@@ -102,3 +103,17 @@ def test_knn_vote_matches_brute_force(spark, sf001):
         nn = np.lexsort((ids, d))[:5]
         votes = np.bincount(y[nn], minlength=10)
         assert got[r.image_id] == int(np.argmax(votes))
+
+
+def test_byte_moments_are_exact(spark):
+    """A position that never changes has deviation 0; bytes of full range over several partitions."""
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 256, size=(5000, 6), dtype=np.uint8)
+    x[:, 2], x[:, 3] = 201, x[:, 0]
+    df = spark.createDataFrame([(bytes(r.tolist()),) for r in x], "b binary").repartition(9)
+    got = byte_moments(df, "b", 6)
+    assert got.n == 5000 and got.std[2] == 0 and got.mean[2] == 201
+    np.testing.assert_allclose(got.mean, x.mean(axis=0), rtol=1e-14)
+    np.testing.assert_allclose(got.std, x.std(axis=0), rtol=1e-12)
+    np.testing.assert_allclose(got.covariance, np.cov(x.T, bias=True), rtol=1e-9, atol=1e-9)
+    assert byte_moments(df, "b", 6, covariance=False).covariance is None
