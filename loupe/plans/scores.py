@@ -62,13 +62,35 @@ def class_probabilities(scores: Column) -> Column:
     return F.transform(powers, lambda p: p / F.aggregate(powers, F.lit(0.0), lambda total, x: total + x))
 
 
+def has_all_scores(scores: Column) -> Column:
+    """Whether a vector has a finite score for every class."""
+    return (F.size(scores) == N_CLASSES) & F.forall(scores, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+
+
+def label_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Images that are probably labelled wrongly, judged by each model alone, with the class it suggests.
+
+    A model is confident of a class where its probability reaches the mean it
+    gives to images that carry that label. An image is listed if the likeliest
+    such class isn't its label.
+    """
+    rows = labelled_scores(spark, data_dir).filter(has_all_scores(F.col("scores"))).select(
+        "image_id", "model", "label", class_probabilities(F.col("scores")).alias("p"))
+    usual = rows.groupBy("model").agg(F.array(*[
+        F.avg(F.when(F.col("label") == c, F.get("p", F.lit(c)))) for c in range(N_CLASSES)]).alias("usual"))
+    confident = F.transform("p", lambda p, c: F.when(p >= F.get("usual", c), p))
+    found = rows.join(usual, "model").withColumn("sure", confident).withColumn("suggested_prob", F.array_max("sure"))
+    found = found.withColumn("suggested", (F.array_position("sure", F.col("suggested_prob")) - 1).cast("int"))
+    return found.filter(F.col("suggested") != F.col("label")).select(
+        "image_id", "model", "label", "suggested", F.get("p", F.col("label")).alias("label_prob"), "suggested_prob")
+
+
 def ensemble_report(spark: SparkSession, data_dir: str, models: list[str] = STORED_MODELS) -> DataFrame:
     """Accuracy per role of every combination of the models, by the mean of their class probabilities.
 
     Only images that all models have scored in full count, so combinations can be compared.
     """
-    full = (F.size("scores") == N_CLASSES) & F.forall("scores", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    rows = labelled_scores(spark, data_dir).filter(F.col("model").isin(*models) & full)
+    rows = labelled_scores(spark, data_dir).filter(F.col("model").isin(*models) & has_all_scores(F.col("scores")))
     of = lambda m: F.max(F.when(F.col("model") == m, F.col("scores"))).alias(m)
     wide = rows.groupBy("image_id", "label", "role").agg(*map(of, models)).dropna(subset=models)
     wide = wide.select("label", "role", *[class_probabilities(F.col(m)).alias(m) for m in models])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -112,3 +113,31 @@ def publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
         published.write(job(), name)
     counts = [(name, published.read(name).count()) for name in jobs]
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
+
+
+def halve_runs(checks: pd.DataFrame) -> pd.DataFrame:
+    """Replays one study: after each epoch the better half of the runs still going goes on."""
+    best: dict[int, float] = {}
+    live, spent = sorted(checks["trial_id"].unique()), 0
+    for _, epoch in checks.groupby("epoch"):
+        spent += int(epoch["trial_id"].isin(live).sum())
+        for run, pct in zip(epoch["trial_id"], epoch["val_pct"]):
+            best[run] = max(pct, best.get(run, pct))
+        live = sorted(live, key=lambda run: (-best.get(run, -1.0), run))
+        first, live = live[0], live[:(len(live) + 1) // 2]
+    top = min(best, key=lambda run: (-best[run], run))
+    return pd.DataFrame([{
+        "study_id": checks["study_id"].iloc[0], "full_trial_id": top, "full_pct": best[top], "full_epochs": len(checks),
+        "short_trial_id": first, "short_pct": best[first], "short_epochs": spent, "lost_pts": round(best[top] - best[first], 2)}])
+
+
+def halving_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each study's coarse search would have saved and lost by dropping the weaker half of its runs after every epoch.
+
+    A task replays one study at a time, whose checks are its few runs times their epochs.
+    """
+    coarse = runs.trials(spark, data_dir).filter(F.col("stage") == "coarse").select("study_id", "trial_id")
+    checks = scored_checks(spark, data_dir).select("trial_id", "epoch", runs.val_pct().alias("val_pct"))
+    return coarse.join(checks, "trial_id").groupBy("study_id").applyInPandas(
+        halve_runs, "study_id long, full_trial_id long, full_pct double, full_epochs long, short_trial_id long, "
+                    "short_pct double, short_epochs long, lost_pts double")

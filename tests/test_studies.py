@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 from itertools import combinations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,3 +124,20 @@ def test_audit_matches_a_loop_over_runs(spark, request, which):
         runs.trials(spark, folder).unionByName(more), runs.step_losses(spark, folder).unionByName(made_up, allowMissingColumns=True),
         runs.val_checks(spark, folder)).collect()
     assert {r[0]: tuple(r)[1:] for r in got} == expected and len(got) == len(expected)
+
+
+def test_halving_drops_a_late_starter():
+    """Made up: run 3 wins in the end, but is dropped after the first epoch; run 4 has no check until then."""
+    rates = {1: [10.0, 30.0], 2: [10.0, 20.0], 3: [5.0, 90.0], 4: [None, 40.0]}
+    rows = [(7, run, epoch, pct) for run, all_ in rates.items() for epoch, pct in enumerate(all_, 1) if pct is not None]
+    found = studies.halve_runs(pd.DataFrame(rows, columns=["study_id", "trial_id", "epoch", "val_pct"]).sample(frac=1, random_state=1))
+    assert found.iloc[0].tolist() == [7, 3, 90.0, 7, 1, 30.0, 5, 60.0]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_halving_agrees_with_the_full_search(spark, request, which):
+    folder = request.getfixturevalue(which)
+    best = {r.study_id: (r.trial_id, r.best_val_pct) for r in runs.select_best(spark, folder).collect()}
+    got = studies.halving_replay(spark, folder).collect()
+    assert {r.study_id: (r.full_trial_id, r.full_pct) for r in got} == best and got
+    assert all(r.lost_pts >= 0 and r.short_epochs <= r.full_epochs for r in got)
