@@ -147,16 +147,16 @@ def stratified_split(
     quota_df = spark.createDataFrame(
         [(int(c), int(q)) for c, q in quotas.items()], f"{label_col} int, _quota long"
     )
+    # Only ids and hashes are ordered, to find the first row beyond each quota; wide rows are then compared with it.
+    place = F.struct(keyed_hash(f"{seed}:", id_col).alias("h"), F.col(id_col).alias("id"))
     ranked = positions_by_hash(
-        pool.withColumn("_h", keyed_hash(f"{seed}:", id_col)), "_h", id_col, [label_col], "_pos"
+        pool.select(label_col, id_col, keyed_hash(f"{seed}:", id_col).alias("_h")), "_h", id_col, [label_col], "_pos"
     )
-    pool_split = (
-        ranked.join(F.broadcast(quota_df), label_col, "left")
-        .withColumn("split", F.when(F.col("_pos") < F.col("_quota"), "validation").otherwise("train"))
-        .drop("_h", "_pos", "_quota")
-    )
-    rest = df.filter(F.col(role_col) != pool_role).withColumn("split", F.lit("test"))
-    return pool_split.unionByName(rest)
+    beyond = ranked.join(F.broadcast(quota_df), label_col).filter(F.col("_pos") == F.col("_quota")).select(
+        label_col, F.struct(F.col("_h").alias("h"), F.col(id_col).alias("id")).alias("_beyond"))
+    split = F.when(F.col(role_col) != pool_role, "test").when(place >= F.col("_beyond"), "train").otherwise("validation")
+    # At most one row per class.
+    return df.join(F.broadcast(beyond), label_col, "left").select(*df.columns, split.alias("split"))
 
 
 def range_split(
@@ -167,12 +167,11 @@ def range_split(
     pool = df.filter(F.col(role_col) == pool_role)
     n = pool.count()
     cut = math.floor(Fraction(str(train_fraction)) * n)
-    ranked = positions_by_order(pool, id_col, out_col="_pos")
-    pool_split = ranked.withColumn(
-        "split", F.when(F.col("_pos") < cut, "train").otherwise("validation")
-    ).drop("_pos")
-    rest = df.filter(F.col(role_col) != pool_role).withColumn("split", F.lit("test"))
-    return pool_split.unionByName(rest)
+    # Only ids are ordered; wide rows are then compared with the first id beyond the training share.
+    beyond = positions_by_order(pool.select(id_col), id_col, out_col="_pos").filter(F.col("_pos") == cut).first()
+    is_train = F.col(id_col) < beyond[id_col] if beyond else F.lit(True)
+    split = F.when(F.col(role_col) != pool_role, "test").when(is_train, "train").otherwise("validation")
+    return df.withColumn("split", split)
 
 
 def epoch_order_hash(id_col: str, seed: int, epoch: int | Column) -> Column:
