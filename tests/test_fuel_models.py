@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from loupe.operators import descent
 from loupe.operators import triangular
 from loupe.operators.features import polynomial_index_tuples
 from loupe.operators.linear import expand_polynomial
@@ -146,3 +147,23 @@ def test_knn_k1_has_zero_training_error(spark, sf0001):
     distinct_ids = set(std[std.split == "train"][~dup].record_id)
     t = train[train.record_id.isin(distinct_ids)]
     np.testing.assert_allclose(t.y_true, t.y_pred)
+
+
+@pytest.mark.parametrize("batch", [1, 7])
+def test_shards_that_descend_together_equal_single_ones(batch):
+    rng = np.random.default_rng(1)
+    shard = np.repeat([2, 5, 9], [40, 23, 31])
+    x, y = rng.normal(size=(94, 3)), rng.normal(size=94)
+    w, b = np.zeros(3), 0.0
+    for s in (2, 5, 9):
+        xs, ys, v, c = x[shard == s], y[shard == s], np.zeros(3), 0.0
+        for epoch in (1, 2, 3):
+            order = np.random.default_rng([42, s, epoch]).permutation(len(ys))
+            for at in range(0, len(ys), batch):
+                rows = order[at:at + batch]
+                e = xs[rows] @ v + c - ys[rows]
+                v, c = v - 0.02 * xs[rows].T @ e / len(rows), c - 0.02 * e.mean()
+        w, b = w + v * len(ys) / 94, b + c * len(ys) / 94
+    got = descent.descend_shards(shard, x, y, 0.01, 3, batch, 42)
+    np.testing.assert_allclose(got[-1][0], w, rtol=1e-10)
+    assert len(got) == 3 and got[-1][1] == pytest.approx(b, rel=1e-10)
