@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import types as T
 
 from loupe.operators import descent
-from loupe.operators import triangular
+from loupe.operators import linear, triangular
 from loupe.operators.features import polynomial_index_tuples
 from loupe.operators.linear import expand_polynomial
 from loupe.plans import fuel
@@ -167,3 +171,38 @@ def test_shards_that_descend_together_equal_single_ones(batch):
     got = descent.descend_shards(shard, x, y, 0.01, 3, batch, 42)
     np.testing.assert_allclose(got[-1][0], w, rtol=1e-10)
     assert len(got) == 3 and got[-1][1] == pytest.approx(b, rel=1e-10)
+
+
+def test_wide_factors_need_little_more_than_themselves():
+    """A factor of 1,500 columns takes 18 MB; neither many rows nor another factor may double that."""
+    rng = np.random.default_rng(3)
+    rows = rng.normal(size=(4000, 1500))
+    rows[:, 7] = rows[:, 3]
+    tracemalloc.start()
+    factor = triangular.reduce_rows((rows[i:i + 500].copy() for i in range(0, 2000, 500)), 1500)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2.5 * factor.nbytes
+    other = triangular.reduce_rows((rows[i:i + 500].copy() for i in range(2000, 4000, 500)), 1500)
+    both = triangular.reduce_rows([factor, other], 1500)
+    np.testing.assert_allclose(both.T @ both, rows.T @ rows, atol=1e-8)
+    assert not np.tril(both, -1).any()
+
+
+def test_wide_predictions_are_made_in_slices(spark, monkeypatch):
+    widest = []
+    expand = linear.expand_polynomial
+    monkeypatch.setattr(linear, "expand_polynomial", lambda x, *a: widest.append(len(x)) or expand(x, *a))
+    fit = linear.LinearFit(1.0, np.arange(6434.0), np.zeros(6434), np.ones(6434))
+    batch = pa.RecordBatch.from_pydict({"id": list(range(3000)), "x": [[0.5] * 8] * 3000})
+
+    class Rows:
+        """Runs the task's function here, where it can be watched."""
+        schema = T.StructType([T.StructField("id", T.LongType())])
+        select = lambda self, *names: self
+        first = lambda self: [[0.5] * 8]
+        mapInArrow = lambda self, run, schema: list(run([batch]))
+
+    (found,) = linear.predict_polynomial(Rows(), "x", {7: fit}, ["id"])
+    assert max(widest) * 6434 * 8 <= 32 << 20 and sum(widest) == 3000
+    assert len(set(found.column("y_pred_7").to_pylist())) == 1
