@@ -9,6 +9,8 @@ reproducible on any partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,6 +27,8 @@ CHANNEL_MEAN = (0.4914, 0.4822, 0.4465)
 CHANNEL_STD = (0.2023, 0.1994, 0.2010)
 TRAIN_BATCHES = ["data_batch_1", "data_batch_2", "data_batch_3", "data_batch_4", "data_batch_5"]
 TEST_BATCH = "test_batch"
+# Images that a task holds as doubles at once (24 kB each).
+SLICE_ROWS = 256
 
 
 def failure_reason(pixels: Column, label: Column, n_bytes: int = IMAGE_BYTES, n_classes: int = N_CLASSES) -> Column:
@@ -37,17 +41,24 @@ def failure_reason(pixels: Column, label: Column, n_bytes: int = IMAGE_BYTES, n_
     )
 
 
+def image_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cuts Arrow batches so that their images stay small in memory when they are decoded."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(i, SLICE_ROWS)
+
+
 def decode_pixels(df: DataFrame, pixels: str = "pixels", out: str = "x", scale: float = 255.0,
                   n_bytes: int = IMAGE_BYTES) -> DataFrame:
     """Adds ``out``: the bytes as doubles divided by ``scale``.
 
-    Decoding runs over Arrow batches in NumPy, one vectorised pass per batch.
+    Decoding runs over slices of Arrow batches in NumPy, one vectorised pass per slice.
     """
     fields = list(df.schema.fields) + [T.StructField(out, T.ArrayType(T.DoubleType()))]
     schema = T.StructType(fields)
 
     def decode(batches):
-        for batch in batches:
+        for batch in image_slices(batches):
             raw = batch.column(pixels)
             n = batch.num_rows
             buf = b"".join(v if v is not None else b"" for v in raw.to_pylist())

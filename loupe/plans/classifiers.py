@@ -79,7 +79,7 @@ def fit_reduction(fit_rows: DataFrame, n_components: int = N_COMPONENTS) -> Redu
 def map_bytes(df: DataFrame, keep: list[str], out: str, compute: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """``keep`` and ``out``, the rows that ``compute`` makes of the matrix of pixel bytes, in one Arrow pass."""
     def run(batches):
-        for batch in batches:
+        for batch in I.image_slices(batches):
             found = compute(byte_matrix(batch, "pixels", I.IMAGE_BYTES))
             ends = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
             columns = [batch.column(c) for c in keep] + [pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))]

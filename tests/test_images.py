@@ -5,11 +5,12 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from loupe.operators.images import CHANNEL_MEAN, CHANNEL_STD
-from loupe.plans import images
+from loupe.operators.images import CHANNEL_MEAN, CHANNEL_STD, decode_pixels
+from loupe.plans import classifiers, images
 from loupe.plans import images_sql as Q
 from tests.oracle import assert_matches
 
@@ -96,3 +97,16 @@ def test_augment_epoch(spark, sf001, raw):
             dy, dx = h("cropy:42:1:", i) % 9, h("cropx:42:1:", i) % 9
             img = np.pad(img, ((0, 0), (4, 4), (4, 4)))[:, dy:dy + 32, dx:dx + 32]
         np.testing.assert_allclose(np.array(r["image"]), ((img - m) / s).ravel().astype(np.float32), rtol=1e-6, atol=1e-6)
+
+
+@pytest.mark.parametrize("add", [decode_pixels, lambda df: classifiers.map_bytes(df, ["id"], "x", lambda rows: rows / 255.0)])
+def test_images_are_decoded_in_slices(spark, monkeypatch, add):
+    """A batch of thousands of images is never held as doubles at once."""
+    made = []
+    pixels = np.random.default_rng(0).integers(0, 256, (700, 3072), dtype=np.uint8)
+    batch = pa.RecordBatch.from_pydict({"id": list(range(700)), "pixels": [p.tobytes() for p in pixels]})
+    empty = spark.createDataFrame([], "id long, pixels binary")
+    monkeypatch.setattr(type(empty), "mapInArrow", lambda self, run, schema: made.extend(run([batch])))
+    add(empty)
+    assert max(b.num_rows for b in made) <= 256
+    assert np.array_equal(np.concatenate([b.column("x").flatten().to_numpy() for b in made]), (pixels / 255.0).ravel())
