@@ -63,17 +63,27 @@ def source_key(name: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(name)), F.lit("~"))
 
 
+def share_blocks(by_shard: DataFrame, weights: DataFrame, total: float | None, most: int, block: int) -> DataFrame:
+    """One row per source: size, ``target``, its ``source_blocks`` by highest quotients, and ``full`` if it is used ``most`` times."""
+    sources = by_shard.groupBy("source_key").agg(F.sum("shard_size").alias("source_size"))
+    sources = targets(sources.join(weights.select(source_key("source").alias("source_key"), "weight"), "source_key"), total, most)
+    blocks = F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / block).cast("bigint")
+    sources = apportion(sources.withColumn("_blocks", blocks), "target", "_blocks", [], "source_key", "source_blocks")
+    return sources.withColumn("full", F.col("target") >= F.col("source_size") * most)
+
+
 def whole_documents(
     docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", source_col: str = "source", size_col: str = "size",
-    total: float | None = None, most: int = 3, seed: int = 42, shards: int | None = None,
+    total: float | None = None, most: int = 3, block: int = 32, seed: int = 42, shards: int | None = None,
 ) -> DataFrame:
     """One row per document: id and ``uses``, how often the mix holds the whole document.
 
-    Targets are those of ``mix_sources``. A source's documents lie in the order
-    of a hash of their ids; the first of them get one use more than the others,
-    up to the document that is nearest to the target. Shards are ranges of the
-    hash with running totals over all of them, so their number does not change
-    the mix. A source without tokens keeps each document once.
+    Sources receive blocks as in ``mix_sources``. They are laid along a source's
+    documents in the order of a hash of their ids, over and over; the last
+    round ends with the document that is nearest to the end of the last block.
+    Shards are ranges of the hash with running totals over all of them, so their
+    number does not change the mix. No document is left out of a source whose
+    target is its size or more, and a source without tokens keeps each once.
     """
     shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = F.shiftright("_hash", 33) + (1 << 30)  # 0 to 2^31 - 1, in the order of the hash
@@ -82,14 +92,16 @@ def whole_documents(
         F.xxhash64(F.col(id_col), F.lit(seed)).alias("_hash"),
     ).withColumn("shard", F.shiftright(place * shards, 31).cast("int")).transform(cut_lineage)
     by_shard = sized.groupBy("source_key", "shard").agg(F.sum("size").alias("shard_size"))
-    sources = by_shard.groupBy("source_key").agg(F.sum("shard_size").alias("source_size"))
-    sources = targets(sources.join(weights.select(source_key("source").alias("source_key"), "weight"), "source_key"), total, most)
+    sources = share_blocks(by_shard, weights, total, most, block)
+    limit = F.col("source_size") * most
+    least = F.when(F.col("target") >= F.col("source_size"), F.col("source_size")).otherwise(0)
+    sources = sources.withColumn("quota", F.when(F.col("full"), limit).otherwise(F.greatest(F.least(F.col("source_blocks") * block, limit), least)))
     before = Window.partitionBy("source_key").orderBy("shard")
     offsets = by_shard.withColumn("_before", F.sum("shard_size").over(before) - F.col("shard_size")).join(sources, "source_key")
     order = Window.partitionBy("source_key", "shard").orderBy("_hash", "_id")
     placed = sized.withColumn("_start", F.sum("size").over(order) - F.col("size")).join(offsets, ["source_key", "shard"])
-    whole = F.floor(F.col("target") / F.col("source_size"))
-    rest = F.col("target") - whole * F.col("source_size")
+    whole = F.floor(F.col("quota") / F.col("source_size"))
+    rest = F.col("quota") - whole * F.col("source_size")
     more = (2 * (F.col("_before") + F.col("_start")) + F.col("size") < 2 * rest).cast("int")
     return placed.select(F.col("_id").alias(id_col), F.when(F.col("source_size") > 0, whole + more).otherwise(1).cast("int").alias("uses"))
 
@@ -115,13 +127,9 @@ def mix_sources(
         F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(shards)).cast("int").alias("shard"),
     ).transform(cut_lineage)
     by_shard = sized.groupBy("source_key", "shard").agg(F.sum("size").alias("shard_size"))
-    sources = by_shard.groupBy("source_key").agg(F.sum("shard_size").alias("source_size"))
-    sources = targets(sources.join(weights.select(source_key("source").alias("source_key"), "weight"), "source_key"), total, most)
-    blocks = F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / block).cast("bigint")
-    sources = apportion(sources.withColumn("_blocks", blocks), "target", "_blocks", [], "source_key", "source_blocks")
-    full = F.col("target") >= F.col("source_size") * most
+    sources = share_blocks(by_shard, weights, total, most, block)
     quota = apportion(
-        by_shard.join(sources.select("source_key", "source_size", "target", "source_blocks", full.alias("full")), "source_key"),
+        by_shard.join(sources.select("source_key", "source_size", "target", "source_blocks", "full"), "source_key"),
         "shard_size", "source_blocks", ["source_key"], "shard", "blocks",
     )
     limit = F.col("shard_size") * most
