@@ -32,3 +32,15 @@ def test_sum_blobs_tree(spark):
     blobs = spark.range(0, 300, numPartitions=300).mapInPandas(to_blob, "blob binary")
     total = L.sum_blobs(blobs, fanout=4)
     np.testing.assert_allclose(total, np.full(4, float(sum(range(300)))))
+
+
+def test_sum_blobs_adds_pieces_apart(spark, monkeypatch):
+    """Each partition holds one array in two pieces; a single sum reaches the driver, in the order of the pieces."""
+    rows = spark.range(0, 10, 1, 10).selectExpr("explode(array(1, 0)) as piece", "id").rdd.map(
+        lambda r: (r.piece, np.full(2 - r.piece, r.id + 100.0 * r.piece).tobytes()))
+    frame, collected = type(spark.range(1)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: collected.append(collect(df)) or collected[-1])
+    total = L.sum_blobs(spark.createDataFrame(rows, "piece long, blob binary"), fanout=4, piece="piece")
+    assert total.tolist() == [45.0, 45.0, 1045.0]
+    assert [len(rows) for rows in collected] == [2]
