@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -66,6 +67,30 @@ def test_cnn_gradients(use_bn):
         assert abs(num - g[idx]) <= 1e-6 + 1e-3 * (abs(num) + abs(g[idx])), k
 
 
+def test_convolution_known_answer():
+    """Every position's window multiplied out, for more images than fit into one block."""
+    rng = np.random.default_rng(2)
+    x, w, b = rng.standard_normal((70, 32, 32, 3)), rng.standard_normal((4, 3, 3, 3)), rng.standard_normal(4)
+    got, padded = N.conv_forward(x, w, b), np.pad(x, ((0, 0), (1, 1), (1, 1), (0, 0)))
+    for i, r, c in [(0, 0, 0), (18, 31, 5), (19, 7, 31), (69, 31, 31)]:
+        assert got[i, r, c] == pytest.approx(np.einsum("hwc,ochw->o", padded[i, r:r + 3, c:c + 3], w) + b)
+
+
+def test_training_step_does_not_keep_the_windows():
+    """The windows of a convolution take nine times its input; laying them out for a whole batch costs most of a step."""
+    shape = N.CnnShape(base=32)
+    p, x = N.init_cnn(0, shape), np.random.default_rng(0).standard_normal((64, 3072)).astype(np.float32)
+    windows = 64 * 32 * 32 * 32 * 9 * 4
+    tracemalloc.start()
+    try:
+        scores, cache, _ = N.cnn_forward(p, x, shape, train=True)
+        kept = tracemalloc.get_traced_memory()[0]
+        N.cnn_backward(p, cache, np.ones_like(scores), shape)
+        assert kept < 1.5 * windows and tracemalloc.get_traced_memory()[1] < 2 * windows
+    finally:
+        tracemalloc.stop()
+
+
 def test_mlp_training_lowers_loss():
     rng = np.random.default_rng(0)
     x = rng.standard_normal((256, 20)).astype(np.float32)
